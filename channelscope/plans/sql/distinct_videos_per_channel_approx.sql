@@ -1,0 +1 @@
+SELECT channelTitle, count(DISTINCT video_id) AS n_videos_approx FROM video_snapshots GROUP BY channelTitle

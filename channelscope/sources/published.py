@@ -53,6 +53,11 @@ class TableStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    def initialize(self) -> "TableStore":
+        """Create the (empty) marker folder, so readers find no version instead of no path."""
+        self.spark.createDataFrame([], MARKER_SCHEMA).write.mode("ignore").json(f"{self.root}/_commits/0-empty")
+        return self
+
     def _version_dir(self, version: str) -> str:
         return f"{self.root}/versions/{version}"
 

@@ -59,7 +59,7 @@ class ManifestRefresh:
     ):
         self.spark = spark
         self.landed = landed
-        self.store = TableStore(spark, store_root)
+        self.store = TableStore(spark, store_root).initialize()
         self.csv_root = csv_root
         self.build = build
 
