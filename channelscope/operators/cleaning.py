@@ -137,6 +137,16 @@ def clean_latest_run(snapshots: DataFrame) -> DataFrame:
     return clean_videos(latest_run(snapshots))
 
 
+def typed_latest_run(snapshots: DataFrame) -> DataFrame:
+    """Typed, imputed rows of the newest run, not yet deduplicated.
+
+    Enough for any distinct projection of the clean rows (the star tables,
+    ranking candidates): deduplicating whole rows first would change nothing
+    there, and skipping it saves a shuffle of every column.
+    """
+    return typed_snapshot(latest_run(snapshots))
+
+
 def drop_cells(snapshots: DataFrame) -> DataFrame:
     """Every snapshot row without its favouriteCount and duration cells."""
     return snapshots.drop(*DROPPED_CELLS)

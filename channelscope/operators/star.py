@@ -2,9 +2,12 @@
 definition and caption dimensions.
 
 Each table is a projection of the clean rows followed by a distinct, so a
-video with two differing clean rows may appear twice in a satellite.  The two
-dimensions get dense keys in value order; their keys hold within one built
-version because the dimension is materialised once and joined from there.
+video with two differing clean rows may appear twice in a satellite.  Because
+every table is a distinct projection, the functions accept typed rows that
+are not yet deduplicated: the result is the same and the whole-row shuffle
+is skipped.  The two dimensions get dense keys in value order; their keys
+hold within one built version because each dimension is materialised once
+and joined from there.
 """
 
 from __future__ import annotations

@@ -39,6 +39,11 @@ def _clean_newest(spark: SparkSession, root: str) -> DataFrame:
     return cl.clean_latest_run(_landed(spark, root).snapshots)
 
 
+def _typed_newest(spark: SparkSession, root: str) -> DataFrame:
+    # For distinct projections of the clean rows, which need no whole-row dedup.
+    return cl.typed_latest_run(_landed(spark, root).snapshots)
+
+
 # ------------------------------------------------------------- extraction
 
 
@@ -273,31 +278,31 @@ def csv_snapshot_read(spark: SparkSession, root: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession, root: str) -> DataFrame:
     """Dense keys of the newest run's channel titles."""
-    return st.channel_dim(_clean_newest(spark, root))
+    return st.channel_dim(_typed_newest(spark, root))
 
 
 def definition_dim(spark: SparkSession, root: str) -> DataFrame:
     """Definition dimension of the newest run."""
-    return st.definition_dim(_clean_newest(spark, root))
+    return st.definition_dim(_typed_newest(spark, root))
 
 
 def caption_dim(spark: SparkSession, root: str) -> DataFrame:
     """Caption dimension of the newest run."""
-    return st.caption_dim(_clean_newest(spark, root))
+    return st.caption_dim(_typed_newest(spark, root))
 
 
 def definition_key_join(spark: SparkSession, root: str) -> DataFrame:
     """Info rows of the newest run with definition keys attached."""
-    return st.definition_key_join(_clean_newest(spark, root))
+    return st.definition_key_join(_typed_newest(spark, root))
 
 
 def caption_key_join(spark: SparkSession, root: str) -> DataFrame:
     """Info rows of the newest run with caption keys attached."""
-    return st.caption_key_join(_clean_newest(spark, root))
+    return st.caption_key_join(_typed_newest(spark, root))
 
 
 def _star(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    return st.star_tables(_clean_newest(spark, root))
+    return st.star_tables(_typed_newest(spark, root))
 
 
 def info_table(spark: SparkSession, root: str) -> DataFrame:
@@ -307,17 +312,17 @@ def info_table(spark: SparkSession, root: str) -> DataFrame:
 
 def description_table(spark: SparkSession, root: str) -> DataFrame:
     """The description table of the newest run."""
-    return st.description_table(_clean_newest(spark, root))
+    return st.description_table(_typed_newest(spark, root))
 
 
 def count_table(spark: SparkSession, root: str) -> DataFrame:
     """The count table of the newest run."""
-    return st.count_table(_clean_newest(spark, root))
+    return st.count_table(_typed_newest(spark, root))
 
 
 def publish_info_table(spark: SparkSession, root: str) -> DataFrame:
     """The publish table of the newest run."""
-    return st.publish_info_table(_clean_newest(spark, root))
+    return st.publish_info_table(_typed_newest(spark, root))
 
 
 def star_rejoin(spark: SparkSession, root: str) -> DataFrame:
@@ -335,15 +340,15 @@ def normalize_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Clean the newest snapshot run, publish its six star tables as one version, report their sizes."""
     landed = _landed(spark, root)
     run = cl.newest_run_id(landed.snapshots)
-    clean = cl.clean_videos(cl.for_run(landed.snapshots, run))
+    rows = cl.typed_snapshot(cl.for_run(landed.snapshots, run))
     store_root = work_dir(spark, "published")
-    nz.publish_clean_rows(spark, clean, store_root, run_id=run)
+    nz.publish_clean_rows(spark, rows, store_root, run_id=run)
     return TableStore(spark, store_root).current_counts().select("table_name", "n_rows", "n_columns")
 
 
 def load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows and columns of the six star tables of every snapshot run."""
-    return nz.star_counts_per_run(cl.clean_videos(_landed(spark, root).snapshots))
+    return nz.star_counts_per_run(cl.typed_snapshot(_landed(spark, root).snapshots))
 
 
 def table_overwrite(spark: SparkSession, root: str) -> DataFrame:
@@ -362,12 +367,12 @@ def channel_avg_views(spark: SparkSession, root: str) -> DataFrame:
 
 def top_videos_per_channel(spark: SparkSession, root: str) -> DataFrame:
     """Three most viewed videos per channel in the newest run."""
-    return ins.top_videos_per_channel(_clean_newest(spark, root))
+    return ins.top_videos_per_channel(_typed_newest(spark, root))
 
 
 def least_engaging_per_channel(spark: SparkSession, root: str) -> DataFrame:
     """Three least engaging videos per channel in the newest run."""
-    return ins.least_engaging_per_channel(_clean_newest(spark, root))
+    return ins.least_engaging_per_channel(_typed_newest(spark, root))
 
 
 def avg_views_by_day_hour(spark: SparkSession, root: str) -> DataFrame:
@@ -453,7 +458,7 @@ def snapshot_refresh(spark: SparkSession, root: str) -> DataFrame:
 def streaming_channel_avg_views(spark: SparkSession, root: str) -> DataFrame:
     """Stream the run manifests, keeping the channel average-views table of the newest run published."""
     refresh = _stream_refresh(
-        spark, root, "streaming_channel_avg_views", build=lambda clean: {"channel_avg_views": ins.channel_avg_views(clean)}
+        spark, root, "streaming_channel_avg_views", build=lambda rows: {"channel_avg_views": ins.channel_avg_views(rows.distinct())}
     )
     if refresh.store.current() is None:
         return spark.createDataFrame([], "channelTitle string, n_videos bigint, avg_views double")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope import schemas
-from channelscope.operators.cleaning import clean_videos, for_run, runs_by_recency
+from channelscope.operators.cleaning import for_run, runs_by_recency, typed_snapshot
 from channelscope.operators.star import star_tables
 from channelscope.sources.published import TableStore, overwrite_tables, read_tables
 from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
@@ -30,7 +30,11 @@ def publish_clean_rows(
     captured_at: dt.datetime | None = None,
     groups: list[str] | None = None,
 ) -> Row:
-    """Build the six star tables from ``clean`` rows and publish them as one version."""
+    """Build the six star tables from ``clean`` rows and publish them as one version.
+
+    ``clean`` may be typed rows that are not yet deduplicated; every star
+    table is a distinct projection, so the result is the same.
+    """
     clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return TableStore(spark, store_root).publish(star_tables(clean), run_id, captured_at, groups)
@@ -38,20 +42,27 @@ def publish_clean_rows(
         clean.unpersist()
 
 
-def snapshot_csv_round_trip(spark: SparkSession, snapshot: DataFrame, csv_root: str) -> DataFrame:
+def snapshot_csv_round_trip(
+    spark: SparkSession, snapshot: DataFrame, csv_root: str, run_id: str | None = None
+) -> DataFrame:
     """Write ``snapshot`` as the snapshot CSV and read it back as text cells.
 
-    Empty cells read back as null, as the snapshot format defines.
+    ``csv_root`` keeps other runs' folders; with ``run_id`` only that run's
+    folder is read back (partition pruning).  Empty cells read back as null,
+    as the snapshot format defines.
     """
     write_snapshot_csv(snapshot, csv_root)
     cells = read_snapshot_csv(spark, csv_root)
+    if run_id is not None:
+        cells = cells.where(F.col("run_id") == F.lit(run_id))
     return cells.select("run_id", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in schemas.SNAPSHOT_CELLS])
 
 
 def star_counts_per_run(clean: DataFrame) -> DataFrame:
     """Rows and columns of the six star tables of every run, in one pass.
 
-    Each clean row contributes one candidate tuple per table (info only when
+    ``clean`` may be typed rows that are not yet deduplicated.  Each row
+    contributes one candidate tuple per table (info only when
     definition and caption are present); a single distinct over (run_id,
     table_name, tuple) followed by a count gives every table's size.  Keys do
     not change counts: each key stands for exactly one value.
@@ -97,7 +108,7 @@ def overwrite_with_newest(spark: SparkSession, snapshots: DataFrame, root: str)
     runs = runs_by_recency(snapshots, 2)
     order = [runs[-1], runs[0]] if runs else []
     for run in order:
-        clean = clean_videos(for_run(snapshots, run)).persist(StorageLevel.MEMORY_AND_DISK)
+        clean = typed_snapshot(for_run(snapshots, run)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             overwrite_tables(star_tables(clean), root)
         finally:

@@ -23,14 +23,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope import schemas
-from channelscope.operators.cleaning import clean_videos
+from channelscope.operators.cleaning import typed_snapshot
 from channelscope.plans.enrich import enrich_snapshot
 from channelscope.plans.normalize import snapshot_csv_round_trip
 from channelscope.operators.star import star_tables
 from channelscope.sources.landed import LandedTables
 from channelscope.sources.published import TableStore
 
-# Builds the tables to publish from the clean rows of one run.
+# Builds the tables to publish from the typed, imputed rows of one run (not
+# yet deduplicated: distinct projections need no whole-row dedup, counting
+# builders apply ``clean_videos.distinct`` themselves).
 TableBuilder = Callable[[DataFrame], dict[str, DataFrame]]
 
 
@@ -63,13 +65,13 @@ class ManifestRefresh:
         self.csv_root = csv_root
         self.build = build
 
-    def clean_rows(self, run_id: str) -> DataFrame:
-        """Enrich the run, pass it through the snapshot CSV and clean it."""
+    def typed_rows(self, run_id: str) -> DataFrame:
+        """Enrich the run, pass it through the snapshot CSV and type and impute it."""
         snapshot = enrich_snapshot(self.landed, run_id=run_id)
-        return clean_videos(snapshot_csv_round_trip(self.spark, snapshot, self.csv_root))
+        return typed_snapshot(snapshot_csv_round_trip(self.spark, snapshot, self.csv_root, run_id))
 
     def rebuild(self, run_id: str, captured_at, groups: list[str]) -> None:
-        clean = self.clean_rows(run_id).persist()
+        clean = self.typed_rows(run_id).persist()
         try:
             self.store.publish(self.build(clean), run_id, captured_at, groups)
         finally:
