@@ -54,7 +54,7 @@ def finite_double_cell(c: Column | str) -> Column:
     """Decimal text as a finite double; ``inf``, ``nan`` and junk are null."""
     c = _col(c)
     v = F.when(c.rlike(DECIMAL), c.try_cast("double"))
-    return F.when((v < F.lit(_INF)) & (v > F.lit(-_INF)), v)
+    return F.when(F.abs(v) < F.lit(_INF), v)
 
 
 def integer_cell(c: Column | str) -> Column:

@@ -2,28 +2,38 @@
 
 A global ``row_number().over(Window.orderBy(...))`` moves every value through
 one task.  Instead the distinct values are range-partitioned and sorted, each
-row gets its position inside its partition, and a prefix sum over the
-per-partition counts (one row per partition, so its size is bounded by the
-partition count) turns positions into global keys.  The tagged values are
-checkpointed first so both passes see the same partitioning.
+row gets its position inside its partition, and the per-partition counts (one
+number per partition, so bounded by the partition count) turn positions into
+global keys.  The tagged values are checkpointed first, so the counts and the
+keys come from the same materialised partitioning even if executors are lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+@dataclass(frozen=True)
+class KeyedValues:
+    """Distinct values with their keys, and how many there are."""
+
+    frame: DataFrame
+    size: int
+
+
 def _key_partitions(df: DataFrame) -> int:
     configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     return max(1, int(configured))
 
 
-def dense_keys(values: DataFrame, column: str, key: str, num_partitions: int | None = None) -> DataFrame:
+def keyed_values(values: DataFrame, column: str, key: str, num_partitions: int | None = None) -> KeyedValues:
     """Number the distinct values of ``column`` 1..n, ascending, nulls last.
 
     ``values`` may hold repeats; they are removed first.  String order is
-    code-point order.  Returns ``column`` and ``key`` (long).
+    code-point order.  The frame has ``column`` and ``key`` (long).
     """
     n = num_partitions or _key_partitions(values)
     order = F.col(column).asc_nulls_last()
@@ -39,10 +49,22 @@ def dense_keys(values: DataFrame, column: str, key: str, num_partitions: int | N
         )
         .checkpoint(eager=True)
     )
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    # One row per partition: bounded by ``n``, so broadcasting it is safe.
-    return tagged.join(F.broadcast(offsets), "_part").select(
-        column, (F.col("_offset") + (F.col("_row") - F.col("_first")) + 1).cast("long").alias(key)
+    # One row per non-empty partition: at most ``n`` rows reach the driver.
+    counts = sorted(
+        (r._part, r._n, r._first)
+        for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).collect()
     )
+    offset, base = 0, []
+    for part, size, first in counts:
+        base.append((part, offset - first + 1))
+        offset += size
+    if not base:
+        return KeyedValues(tagged.select(column, F.lit(None).cast("long").alias(key)), 0)
+    shift = F.create_map(*[F.lit(x) for pair in base for x in pair])
+    frame = tagged.select(column, (F.col("_row") + shift[F.col("_part")]).cast("long").alias(key))
+    return KeyedValues(frame, offset)
+
+
+def dense_keys(values: DataFrame, column: str, key: str, num_partitions: int | None = None) -> DataFrame:
+    """``column`` and its dense key ``key``; see :func:`keyed_values`."""
+    return keyed_values(values, column, key, num_partitions).frame

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelscope import schemas
-from channelscope.operators.keys import dense_keys
+from channelscope.operators.keys import KeyedValues, keyed_values
 
 # Dimensions with at most this many rows are broadcast to the key joins;
 # larger ones are shuffle-joined.
@@ -26,38 +26,38 @@ BROADCAST_DIMENSION_ROWS = 1_000_000
 INFO_SOURCE = ["video_id", "channelTitle", "title", "definition", "caption"]
 
 
-def dimension(clean: DataFrame, column: str, key: str) -> DataFrame:
-    """Each distinct value of ``column`` (null included) with a dense key 1..n, nulls last."""
-    return dense_keys(clean.select(column), column, key)
+def dimension(clean: DataFrame, column: str, key: str) -> KeyedValues:
+    """Each distinct value of ``column`` (null included) with a dense key 1..n, nulls last.
+
+    The result carries the dimension's row count, which the key joins use to
+    decide on broadcasting without another pass.
+    """
+    return keyed_values(clean.select(column), column, key)
 
 
 def definition_dim(clean: DataFrame) -> DataFrame:
     """Distinct definition values with ``definition_id`` (hd before sd, null last)."""
-    return dimension(clean, "definition", "definition_id")
+    return dimension(clean, "definition", "definition_id").frame
 
 
 def caption_dim(clean: DataFrame) -> DataFrame:
     """Distinct caption values with ``caption_id`` (false, true, null)."""
-    return dimension(clean, "caption", "caption_id")
+    return dimension(clean, "caption", "caption_id").frame
 
 
 def channel_dim(clean: DataFrame) -> DataFrame:
     """Distinct channel titles with ``channel_key`` in code-point order, null last."""
-    return dimension(clean, "channelTitle", "channel_key")
-
-
-def _small(dim: DataFrame) -> bool:
-    # ``dim`` is materialised (its keys come from a checkpoint), so counting
-    # it is a cheap scan of already-written data.
-    return dim.count() <= BROADCAST_DIMENSION_ROWS
+    return dimension(clean, "channelTitle", "channel_key").frame
 
 
-def attach_key(rows: DataFrame, dim: DataFrame, column: str) -> DataFrame:
+def attach_key(rows: DataFrame, dim: DataFrame, column: str, size: int | None = None) -> DataFrame:
     """Inner-join ``rows`` to ``dim`` on ``column``; a null value finds no key and drops.
 
-    The dimension is broadcast only after its row count is checked.
+    The dimension is broadcast only when its row count (``size``, or counted
+    here) is within ``BROADCAST_DIMENSION_ROWS``; otherwise both sides shuffle.
     """
-    side = F.broadcast(dim) if _small(dim) else dim
+    n = size if size is not None else dim.count()
+    side = F.broadcast(dim) if n <= BROADCAST_DIMENSION_ROWS else dim
     return rows.join(side, column, "inner")
 
 
@@ -66,26 +66,27 @@ def info_rows(clean: DataFrame) -> DataFrame:
     return clean.select(*INFO_SOURCE).distinct()
 
 
-def definition_key_join(clean: DataFrame, definitions: DataFrame | None = None) -> DataFrame:
+def definition_key_join(clean: DataFrame) -> DataFrame:
     """Info rows with definition swapped for its key; null definitions drop."""
-    definitions = definitions if definitions is not None else definition_dim(clean)
-    joined = attach_key(info_rows(clean), definitions, "definition")
+    definitions = dimension(clean, "definition", "definition_id")
+    joined = attach_key(info_rows(clean), definitions.frame, "definition", definitions.size)
     return joined.select("video_id", "channelTitle", "title", "caption", "definition_id")
 
 
-def caption_key_join(clean: DataFrame, captions: DataFrame | None = None) -> DataFrame:
+def caption_key_join(clean: DataFrame) -> DataFrame:
     """Info rows with caption swapped for its key; null captions drop."""
-    captions = captions if captions is not None else caption_dim(clean)
-    joined = attach_key(info_rows(clean), captions, "caption")
+    captions = dimension(clean, "caption", "caption_id")
+    joined = attach_key(info_rows(clean), captions.frame, "caption", captions.size)
     return joined.select("video_id", "channelTitle", "title", "definition", "caption_id")
 
 
-def info_table(clean: DataFrame, definitions: DataFrame, captions: DataFrame) -> DataFrame:
+def info_table(clean: DataFrame, definitions: KeyedValues, captions: KeyedValues) -> DataFrame:
     """Distinct video_id, channelTitle, title with definition_id and caption_id.
 
     Rows with a null definition or caption have no key and are dropped.
     """
-    joined = attach_key(attach_key(info_rows(clean), definitions, "definition"), captions, "caption")
+    joined = attach_key(info_rows(clean), definitions.frame, "definition", definitions.size)
+    joined = attach_key(joined, captions.frame, "caption", captions.size)
     return joined.select("video_id", "channelTitle", "title", "definition_id", "caption_id")
 
 
@@ -117,15 +118,15 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 def star_tables(clean: DataFrame) -> dict[str, DataFrame]:
     """The six star tables of ``clean`` rows, bound to their declared schemas."""
-    definitions = definition_dim(clean)
-    captions = caption_dim(clean)
+    definitions = dimension(clean, "definition", "definition_id")
+    captions = dimension(clean, "caption", "caption_id")
     built = {
         "info": info_table(clean, definitions, captions),
         "description": description_table(clean),
         "count": count_table(clean),
         "publish_info": publish_info_table(clean),
-        "definition": definitions,
-        "caption": captions,
+        "definition": definitions.frame,
+        "caption": captions.frame,
     }
     return {name: conform(built[name], schemas.STAR_TABLES[name]) for name in schemas.STAR_TABLE_ORDER}
 
