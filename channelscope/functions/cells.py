@@ -64,9 +64,13 @@ def integer_cell(c: Column | str) -> Column:
 
 
 def boolean_cell(c: Column | str) -> Column:
-    """``true`` / ``false`` in any letter case as a boolean; anything else null."""
-    low = F.lower(_col(c))
-    return F.when(low == "true", F.lit(True)).when(low == "false", F.lit(False))
+    """``true`` / ``false`` in any letter case as a boolean; anything else null.
+
+    Case-insensitive patterns instead of ``lower``: the same answer for these
+    two words, without loading collation-aware case mapping.
+    """
+    c = _col(c)
+    return F.when(c.rlike("^(?i:true)$"), F.lit(True)).when(c.rlike("^(?i:false)$"), F.lit(False))
 
 
 def iso_published_at(c: Column | str) -> Column:

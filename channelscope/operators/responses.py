@@ -63,20 +63,19 @@ def channel_items_ordered(channel_responses: DataFrame) -> DataFrame:
 
     Repeated responses repeat their items here; every consumer either takes
     a minimum or a distinct set, so copies count once without an extra shuffle.
+    A null element gives a row with a null channel_id, which the allowlist
+    drops.  The three fields are taken as arrays before exploding, so the
+    scan reads only those nested columns.
     """
+    fields = F.arrays_zip(
+        F.col("items.id").alias("channel_id"),
+        F.col("items.snippet.title").alias("channelName"),
+        F.col("items.contentDetails.relatedPlaylists.uploads").alias("playlistId"),
+    )
     return (
         channel_responses.where(F.col("items").isNotNull())
-        .select("run_id", "page_no", "fetched_at", F.posexplode("items").alias("pos", "item"))
-        .where(F.col("item").isNotNull())
-        .select(
-            "run_id",
-            "page_no",
-            "pos",
-            "fetched_at",
-            F.col("item.id").alias("channel_id"),
-            F.col("item.snippet.title").alias("channelName"),
-            F.col("item.contentDetails.relatedPlaylists.uploads").alias("playlistId"),
-        )
+        .select("run_id", "page_no", "fetched_at", F.posexplode(fields).alias("pos", "item"))
+        .select("run_id", "page_no", "pos", "fetched_at", "item.channel_id", "item.channelName", "item.playlistId")
     )
 
 
