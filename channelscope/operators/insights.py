@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from channelscope.functions import tags_text_to_array
+
 TOP_K = 3
 # Rank accuracy of approximate percentiles: relative rank error 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
@@ -149,3 +151,26 @@ def distinct_videos_per_channel(snapshots: DataFrame, rsd: float = DISTINCT_RSD)
     return snapshots.groupBy("channelTitle").agg(
         F.approx_count_distinct("video_id", rsd).alias("n_videos_approx")
     )
+
+
+def tag_performance(clean: DataFrame) -> DataFrame:
+    """Per normalised tag: videos carrying it, their mean views and mean engagement.
+
+    Tags come from the snapshot's list text; a tag is normalised by trimming
+    outer spaces and folding case, empty tags are dropped, and a row listing
+    one tag twice counts once.  ``n_videos`` counts distinct video ids;
+    ``avg_views`` is the mean of non-null view counts of the tagged rows;
+    ``avg_engagement`` the mean of likeRatio + commentRatio over tagged rows
+    with views > 0.  Partial aggregation per task keeps a tag carried by a
+    large share of the videos cheap.
+    """
+    tags = F.array_distinct(
+        F.filter(F.transform(tags_text_to_array("tags"), lambda t: F.lower(F.trim(t))), lambda t: t != "")
+    )
+    tagged = clean.select("video_id", "viewCount", "likeRatio", "commentRatio", F.explode(tags).alias("tag"))
+    engagement = F.when(F.col("viewCount") > 0, F.col("likeRatio") + F.col("commentRatio"))
+    return tagged.groupBy("tag").agg(
+        F.count_distinct("video_id").alias("n_videos"),
+        F.avg("viewCount").alias("avg_views"),
+        F.avg(engagement).alias("avg_engagement"),
+    )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from channelscope import schemas
 from channelscope.operators import channels as ch
 from channelscope.operators import cleaning as cl
+from channelscope.operators import history as hi
 from channelscope.operators import insights as ins
 from channelscope.operators import responses as rs
 from channelscope.operators import star as st
@@ -405,6 +406,16 @@ def distinct_videos_per_channel_approx(spark: SparkSession, root: str) -> DataFr
     return ins.distinct_videos_per_channel(_landed(spark, root).snapshots)
 
 
+def video_view_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Views gained by each video between consecutive runs of the snapshot history."""
+    return hi.video_view_growth(_landed(spark, root).snapshots)
+
+
+def tag_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Mean views and engagement per normalised tag in the newest run."""
+    return ins.tag_performance(_clean_newest(spark, root))
+
+
 # ------------------------------------------------------------- composed jobs
 
 
