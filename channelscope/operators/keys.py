@@ -24,24 +24,20 @@ class KeyedValues:
     size: int
 
 
-def _key_partitions(df: DataFrame) -> int:
-    configured = df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    return max(1, int(configured))
-
-
 def keyed_values(values: DataFrame, column: str, key: str, num_partitions: int | None = None) -> KeyedValues:
     """Number the distinct values of ``column`` 1..n, ascending, nulls last.
 
     ``values`` may hold repeats; they are removed first.  String order is
-    code-point order.  The frame has ``column`` and ``key`` (long).
+    code-point order.  The frame has ``column`` and ``key`` (long).  Without
+    ``num_partitions`` adaptive execution sizes the range partitions by data
+    volume, so a three-value dimension becomes one small partition and a
+    large one spreads over many.
     """
-    n = num_partitions or _key_partitions(values)
     order = F.col(column).asc_nulls_last()
+    distinct = values.select(column).distinct()
+    ranged = distinct.repartitionByRange(num_partitions, order) if num_partitions else distinct.repartitionByRange(order)
     tagged = (
-        values.select(column)
-        .distinct()
-        .repartitionByRange(n, order)
-        .sortWithinPartitions(order)
+        ranged.sortWithinPartitions(order)
         .select(
             column,
             F.spark_partition_id().alias("_part"),
@@ -49,7 +45,7 @@ def keyed_values(values: DataFrame, column: str, key: str, num_partitions: int |
         )
         .checkpoint(eager=True)
     )
-    # One row per non-empty partition: at most ``n`` rows reach the driver.
+    # One row per non-empty partition: bounded by the partition count.
     counts = sorted(
         (r._part, r._n, r._first)
         for r in tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first")).collect()
