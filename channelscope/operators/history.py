@@ -40,3 +40,37 @@ def video_view_growth(snapshots: DataFrame) -> DataFrame:
             "hours_since_previous"
         ),
     )
+
+
+def channel_subscriber_growth(channel_stats: DataFrame, channel_responses: DataFrame) -> DataFrame:
+    """Change of each channel's subscribers, views and video count since its previous run.
+
+    ``channel_stats`` holds rows of the channel statistics table.  Runs are
+    ordered by their earliest channel-response fetch (then run_id).  Per
+    (run_id, channel_id) the largest value of each counter is taken, so a
+    channel listed twice in one run counts once.  Changes are null in a
+    channel's first run and wherever either value is hidden.
+    """
+    run_order = channel_responses.groupBy("run_id").agg(F.min("fetched_at").alias("run_fetched_at"))
+    per_run = channel_stats.groupBy("run_id", "channel_id").agg(
+        F.max("subscribers").alias("subscribers"),
+        F.max("views").alias("views"),
+        F.max("totalVideos").alias("totalVideos"),
+    )
+    order = Window.partitionBy("channel_id").orderBy("run_fetched_at", "run_id")
+    lagged = per_run.join(run_order, "run_id").select(
+        "*",
+        F.lag("run_id").over(order).alias("previous_run_id"),
+        *[F.lag(c).over(order).alias(f"_previous_{c}") for c in ("subscribers", "views", "totalVideos")],
+    )
+    return lagged.select(
+        "run_id",
+        "channel_id",
+        "subscribers",
+        "views",
+        "totalVideos",
+        "previous_run_id",
+        (F.col("subscribers") - F.col("_previous_subscribers")).alias("subscribers_gained"),
+        (F.col("views") - F.col("_previous_views")).alias("views_gained"),
+        (F.col("totalVideos") - F.col("_previous_totalVideos")).alias("videos_added"),
+    )

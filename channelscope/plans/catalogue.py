@@ -411,6 +411,13 @@ def video_view_growth(spark: SparkSession, root: str) -> DataFrame:
     return hi.video_view_growth(_landed(spark, root).snapshots)
 
 
+def channel_subscriber_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Run-over-run change of every tracked channel's subscribers, views and video count."""
+    landed = _landed(spark, root)
+    stats = ch.tracked_channel_stats(landed.channels, landed.tracked)
+    return hi.channel_subscriber_growth(stats, landed.channels)
+
+
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     """Mean views and engagement per normalised tag in the newest run."""
     return ins.tag_performance(_clean_newest(spark, root))

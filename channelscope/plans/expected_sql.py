@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the jobs whose result SQL can state.
+"""DuckDB SQL stating the expected result of the jobs whose result SQL can state.
 
 Each ``sql/<job>.sql`` file computes, over the landed tables registered as
 views under their own names, exactly what the job of that name returns.  The
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Job name -> DuckDB SQL, for every ``.sql`` file shipped beside the jobs."""
     folder = resources.files("channelscope.plans").joinpath("sql")
     return {

@@ -144,7 +144,7 @@ def test_per_thousand(spark):
     assert [r.r for r in df.select(per_thousand("n", "v").alias("r")).collect()] == [50.0, None, None, None]
 
 
-# Tag list texts as a Python writer renders them, plus malformed ones.
+# Tag list texts as a Python writer renders them, plus malformed ones; made up for the test.
 LIST_TEXTS = [
     "['a', \"it's\"]",
     "[]",
