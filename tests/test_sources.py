@@ -17,3 +17,12 @@ def test_json_lines_match_parquet(spark, data_dir):
     for build in (enrich_snapshot, lambda t: channel_stats(t.channels), lambda t: comment_threads(t.comments)):
         a, b = build(parquet), build(json)
         assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
+
+
+def test_command_line_lists_every_job():
+    from channelscope.__main__ import job_names
+    from channelscope.plans.expected_sql import expected_sql
+
+    names = job_names()
+    assert "normalize_snapshot" in names and "snapshot_refresh" in names
+    assert set(expected_sql()) <= set(names)
