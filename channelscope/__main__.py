@@ -34,7 +34,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--rows", type=int, default=20, help="rows to print without --output")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"channelscope-{args.job}").getOrCreate()
+    # Batch runs need no web UI; keep that server off.
+    spark = SparkSession.builder.appName(f"channelscope-{args.job}").config("spark.ui.enabled", "false").getOrCreate()
     result = getattr(catalogue, args.job)(spark, args.root)
     if args.output:
         writer = result.write.mode("overwrite")
