@@ -31,6 +31,15 @@ from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_
 from channelscope.streaming.refresh import ManifestRefresh, manifest_stream
 
 
+def per_run_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet with one folder per run.
+
+    Rebalancing on run_id keeps the file count near one per run, while
+    adaptive execution splits a run that holds a large share of the rows.
+    """
+    df.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
+
+
 def _landed(spark: SparkSession, root: str) -> LandedTables:
     configure(spark)
     return LandedTables(spark, root)
@@ -115,7 +124,7 @@ def channel_stats_table(spark: SparkSession, root: str) -> DataFrame:
     landed = _landed(spark, root)
     out = work_dir(spark, "channel_stats")
     stats = ch.tracked_channel_stats(landed.channels, landed.tracked)
-    stats.write.mode("overwrite").partitionBy("run_id").parquet(out)
+    per_run_table(stats, out)
     return spark.read.parquet(out).select(*stats.columns)
 
 
@@ -142,7 +151,7 @@ def video_comments_table(spark: SparkSession, root: str) -> DataFrame:
     landed = _landed(spark, root)
     out = work_dir(spark, "video_comments")
     comments = en.video_comments(landed)
-    comments.write.mode("overwrite").partitionBy("run_id").parquet(out)
+    per_run_table(comments, out)
     return spark.read.parquet(out).select(*comments.columns)
 
 
@@ -460,7 +469,7 @@ def _stream_refresh(spark: SparkSession, root: str, purpose: str, build=None) ->
     base = work_dir(spark, purpose)
     kwargs = {"build": build} if build is not None else {}
     refresh = ManifestRefresh(spark, landed, f"{base}/published", f"{base}/snapshot_csv", **kwargs)
-    stream = manifest_stream(spark, root, file_glob="run_manifests.parquet")
+    stream = manifest_stream(spark, landed.stream_path("run_manifests"))
     refresh.run(stream, f"{base}/stream_checkpoint")
     return refresh
 

@@ -52,6 +52,15 @@ class LandedTables:
         ext = "parquet" if self.fmt == "parquet" else "json"
         return f"{self.root.rstrip('/')}/{table}.{ext}"
 
+    def stream_path(self, table: str) -> str:
+        """A glob naming exactly this table's path, whether it is one file or a folder.
+
+        The streaming file source rejects a plain file path; a glob that
+        matches only that name is accepted for both layouts.
+        """
+        path = self.path(table)
+        return f"{path[:-1]}[{path[-1]}]"
+
     def read(self, table: str) -> DataFrame:
         return read_landed(self.spark, self.path(table), table, self.fmt)
 

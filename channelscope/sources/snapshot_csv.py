@@ -47,6 +47,9 @@ def write_snapshot_csv(snapshot: DataFrame, path: str) -> None:
     """
     (
         _as_text(snapshot)
+        # Rows of one run go to few tasks (one file per run when small); a
+        # run holding a large share is split by adaptive execution.
+        .hint("rebalance", "run_id")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .options(**_CSV_OPTIONS)
