@@ -436,8 +436,13 @@ def tag_performance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Every run's enriched snapshot, also written as snapshot CSV (one folder per run)."""
-    snapshot = en.enrich_snapshot(_landed(spark, root))
+    """Every run's enriched snapshot, also written as snapshot CSV (one folder per run).
+
+    The snapshot is materialised once in the shared checkpoint folder; the
+    CSV and the returned rows both read it, so the landed responses are
+    scanned once.
+    """
+    snapshot = en.enrich_snapshot(_landed(spark, root)).checkpoint(eager=True)
     write_snapshot_csv(snapshot, work_dir(spark, "snapshot_csv"))
     return snapshot
 
