@@ -59,3 +59,22 @@ def test_snapshot_csv_rewrite_replaces_only_that_run(spark):
     write_snapshot_csv(spark.createDataFrame(make("r1", 1), cols), root)
     counts = {r.run_id: r["count"] for r in read_snapshot_csv(spark, root).groupBy("run_id").count().collect()}
     assert counts == {"r1": 1, "r2": 2}
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+# Cell texts drawn from characters that CSV quoting must protect; made up for the test.
+CELL = st.one_of(st.none(), st.text(alphabet=' ,"\n\r\t\\\'aZé😀数;', min_size=1, max_size=12))
+
+
+@settings(max_examples=10, deadline=None)
+@given(rows=st.lists(st.tuples(CELL, CELL, CELL), min_size=1, max_size=8))
+def test_snapshot_csv_round_trip_property(spark, rows):
+    cells = schemas.SNAPSHOT_CELLS
+    data = [("run-p", a, b, c, *[None] * (len(cells) - 3)) for a, b, c in rows]
+    df = spark.createDataFrame(data, "run_id string, " + ", ".join(f"{c} string" for c in cells))
+    root = work_dir(spark, "csv_property")
+    write_snapshot_csv(df, root)
+    back = read_snapshot_csv(spark, root)
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
