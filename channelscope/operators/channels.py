@@ -7,16 +7,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelscope.operators.keys import dense_keys
+from channelscope.operators.keys import keyed_values
 from channelscope.operators.responses import channel_items_ordered, channel_stats
 
 
-def allowlisted(df: DataFrame, tracked: DataFrame, column: str = "channel_id") -> DataFrame:
+def allowlisted(df: DataFrame, tracked: DataFrame | list[str], column: str = "channel_id") -> DataFrame:
     """Rows of ``df`` whose ``column`` equals a tracked channel id (exact, case-sensitive).
 
-    A semi join: listing a channel twice changes nothing.  Spark picks the
-    strategy from the allowlist's measured size at run time.
+    ``tracked`` is the tracked-channels table or a short list of ids.  A table
+    becomes a semi join, whose strategy Spark picks from the allowlist's
+    measured size at run time; a list becomes an ``IN`` filter.  Listing a
+    channel twice changes nothing.
     """
+    if isinstance(tracked, (list, tuple, set)):
+        return df.where(F.col(column).isin(sorted(set(tracked))))
     ids = tracked.select(F.col("channel_id").alias("_tracked_id"))
     return df.join(ids, df[column] == ids["_tracked_id"], "left_semi")
 
@@ -67,8 +71,8 @@ def missing_tracked_channels(channel_responses: DataFrame, tracked: DataFrame) -
     missing runs are exactly the gaps between consecutive appearances (plus
     the head and the tail).  Work grows with the input and the output only.
     """
-    run_keys = dense_keys(channel_responses.select("run_id"), "run_id", "run_no")
-    n_runs = run_keys.agg(F.max("run_no")).first()[0] or 0
+    keyed_runs = keyed_values(channel_responses.select("run_id"), "run_id", "run_no")
+    run_keys, n_runs = keyed_runs.frame, keyed_runs.size
     tracked_ids = tracked.select("channel_id").where(F.col("channel_id").isNotNull()).distinct()
     present = (
         allowlisted(channel_items_ordered(channel_responses).select("run_id", "channel_id"), tracked)

@@ -64,19 +64,16 @@ def top_videos_per_channel(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("channelTitle", F.col("rank").cast("int"), "video_id", "title", "viewCount")
 
 
-def least_engaging_per_channel(clean: DataFrame, k: int = TOP_K) -> DataFrame:
-    """The ``k`` lowest ``likeRatio + commentRatio`` of each channel among videos with views > 0.
+def least_engaging_per_channel(clean: DataFrame, k: int = TOP_K, metric: F.Column | None = None) -> DataFrame:
+    """The ``k`` least engaging videos of each channel among videos with views > 0.
 
-    Ties by video_id, then title.
+    ``metric`` defaults to ``likeRatio + commentRatio``; ties by video_id,
+    then title.
     """
+    engagement = metric if metric is not None else F.col("likeRatio") + F.col("commentRatio")
     candidates = (
         clean.where(F.col("viewCount") > 0)
-        .select(
-            "channelTitle",
-            "video_id",
-            "title",
-            (F.col("likeRatio") + F.col("commentRatio")).alias("engagement"),
-        )
+        .select("channelTitle", "video_id", "title", engagement.alias("engagement"))
         .distinct()
     )
     ranked = _top_per_channel(
@@ -91,25 +88,36 @@ def least_engaging_per_channel(clean: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranked.select("channelTitle", F.col("rank").cast("int"), "video_id", "title", "engagement")
 
 
-def _publish_hour() -> F.Column:
-    return F.hour("publishedAt").cast("int").alias("publish_hour")
+def _publish_keys() -> dict[str, F.Column]:
+    """Publication keys the view averages can group by."""
+    return {"day": F.col("publishDayName"), "hour": F.hour("publishedAt").cast("int").alias("publish_hour")}
+
+
+def avg_views_by(clean: DataFrame, by: tuple[str, ...] = ("day", "hour")) -> DataFrame:
+    """Rows and mean views per publication key: weekday, UTC hour or both.
+
+    Null keys form their own groups; the mean ignores null view counts.
+    """
+    keys = _publish_keys()
+    unknown = set(by) - set(keys)
+    if not by or unknown:
+        raise ValueError(f"group by day and/or hour, not {sorted(unknown) or 'nothing'}")
+    return clean.groupBy(*[keys[k] for k in by]).agg(F.count(F.lit(1)).alias("n_videos"), _mean_views())
 
 
 def avg_views_by_day_hour(clean: DataFrame) -> DataFrame:
-    """Per (publishDayName, UTC publish hour): rows and mean views.  Null keys group together."""
-    return clean.groupBy("publishDayName", _publish_hour()).agg(
-        F.count(F.lit(1)).alias("n_videos"), _mean_views()
-    )
+    """Per (publishDayName, UTC publish hour): rows and mean views."""
+    return avg_views_by(clean, ("day", "hour"))
 
 
 def avg_views_by_weekday(clean: DataFrame) -> DataFrame:
     """Per publishDayName: rows and mean views."""
-    return clean.groupBy("publishDayName").agg(F.count(F.lit(1)).alias("n_videos"), _mean_views())
+    return avg_views_by(clean, ("day",))
 
 
 def avg_views_by_hour(clean: DataFrame) -> DataFrame:
     """Per UTC publish hour: rows and mean views."""
-    return clean.groupBy(_publish_hour()).agg(F.count(F.lit(1)).alias("n_videos"), _mean_views())
+    return avg_views_by(clean, ("hour",))
 
 
 def favorite_upload_day(clean: DataFrame) -> DataFrame:

@@ -50,15 +50,23 @@ def channel_dim(clean: DataFrame) -> DataFrame:
     return dimension(clean, "channelTitle", "channel_key").frame
 
 
-def attach_key(rows: DataFrame, dim: DataFrame, column: str, size: int | None = None) -> DataFrame:
-    """Inner-join ``rows`` to ``dim`` on ``column``; a null value finds no key and drops.
-
-    The dimension is broadcast only when its row count (``size``, or counted
-    here) is within ``BROADCAST_DIMENSION_ROWS``; otherwise both sides shuffle.
+def attach_key(
+    rows: DataFrame, dim: DataFrame, column: str, size: int | None = None, keep_nulls: bool = False
+) -> DataFrame:
+    """Inner-join ``rows`` to ``dim`` on ``column``.
+
+    By default a null value finds no key and the row drops; with
+    ``keep_nulls`` the join is null-safe, so such rows take the key of the
+    dimension's null member.  The dimension is broadcast only when its row
+    count (``size``, or counted here) is within ``BROADCAST_DIMENSION_ROWS``;
+    otherwise both sides shuffle.
     """
     n = size if size is not None else dim.count()
     side = F.broadcast(dim) if n <= BROADCAST_DIMENSION_ROWS else dim
-    return rows.join(side, column, "inner")
+    if not keep_nulls:
+        return rows.join(side, column, "inner")
+    renamed = side.withColumnRenamed(column, "_dim_value")
+    return rows.join(renamed, rows[column].eqNullSafe(renamed["_dim_value"]), "inner").drop("_dim_value")
 
 
 def info_rows(clean: DataFrame) -> DataFrame:
@@ -80,13 +88,16 @@ def caption_key_join(clean: DataFrame) -> DataFrame:
     return joined.select("video_id", "channelTitle", "title", "definition", "caption_id")
 
 
-def info_table(clean: DataFrame, definitions: KeyedValues, captions: KeyedValues) -> DataFrame:
+def info_table(
+    clean: DataFrame, definitions: KeyedValues, captions: KeyedValues, keep_null_keys: bool = False
+) -> DataFrame:
     """Distinct video_id, channelTitle, title with definition_id and caption_id.
 
-    Rows with a null definition or caption have no key and are dropped.
+    Rows with a null definition or caption have no key and are dropped,
+    unless ``keep_null_keys`` gives them the key of the null member.
     """
-    joined = attach_key(info_rows(clean), definitions.frame, "definition", definitions.size)
-    joined = attach_key(joined, captions.frame, "caption", captions.size)
+    joined = attach_key(info_rows(clean), definitions.frame, "definition", definitions.size, keep_null_keys)
+    joined = attach_key(joined, captions.frame, "caption", captions.size, keep_null_keys)
     return joined.select("video_id", "channelTitle", "title", "definition_id", "caption_id")
 
 
@@ -116,12 +127,16 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def star_tables(clean: DataFrame) -> dict[str, DataFrame]:
-    """The six star tables of ``clean`` rows, bound to their declared schemas."""
+def star_tables(clean: DataFrame, keep_null_keys: bool = False) -> dict[str, DataFrame]:
+    """The six star tables of ``clean`` rows, bound to their declared schemas.
+
+    ``keep_null_keys`` keeps videos with a null definition or caption in
+    ``info`` (keyed to the null member) instead of dropping them.
+    """
     definitions = dimension(clean, "definition", "definition_id")
     captions = dimension(clean, "caption", "caption_id")
     built = {
-        "info": info_table(clean, definitions, captions),
+        "info": info_table(clean, definitions, captions, keep_null_keys),
         "description": description_table(clean),
         "count": count_table(clean),
         "publish_info": publish_info_table(clean),

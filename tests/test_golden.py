@@ -109,3 +109,26 @@ def test_day_hour_and_favourite_day(clean):
 def test_cleaning_is_idempotent(spark, clean):
     again = clean.select(F.lit("run-1").alias("run_id"), *clean.columns).distinct()
     assert again.count() == clean.count() == 7
+
+
+def test_null_safe_keys_keep_every_video(clean):
+    tables = star_tables(clean, keep_null_keys=True)
+    info = {r.video_id: (r.definition_id, r.caption_id) for r in tables["info"].collect()}
+    assert len(info) == 7
+    assert info["b2"] == (3, 1) and info["c1"] == (2, 3)
+
+
+def test_custom_metric_and_grouping_keys(clean):
+    by_likes = insights.least_engaging_per_channel(clean, k=1, metric=F.col("likeRatio")).orderBy("channelTitle")
+    assert [(r.channelTitle, r.video_id) for r in by_likes.collect()] == [("A", "a2"), ("B", "b1")]
+    hours = {r.publish_hour: r.n_videos for r in insights.avg_views_by(clean, ("hour",)).collect()}
+    assert hours == {10: 2, 23: 1, 4: 3, 0: 1}
+    with pytest.raises(ValueError):
+        insights.avg_views_by(clean, ("month",))
+
+
+def test_allowlist_accepts_a_list(spark):
+    df = spark.createDataFrame([("UCa",), ("UCb",), (None,)], "channel_id string")
+    from channelscope.operators.channels import allowlisted
+
+    assert [r.channel_id for r in allowlisted(df, ["UCb", "UCb"]).collect()] == ["UCb"]

@@ -26,3 +26,12 @@ def test_command_line_lists_every_job():
     names = job_names()
     assert "normalize_snapshot" in names and "snapshot_refresh" in names
     assert set(expected_sql()) <= set(names)
+
+
+def test_package_imports_without_a_session():
+    import subprocess
+    import sys
+
+    code = "import channelscope.plans.catalogue, channelscope.streaming, channelscope.__main__"
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, timeout=120)
+    assert done.returncode == 0, done.stderr
