@@ -22,9 +22,6 @@ from channelscope.functions import (
     weekday_name,
 )
 
-COUNTERS = ["viewCount", "likeCount", "favouriteCount", "commentCount"]
-
-
 def enrich_column_map(item: Column) -> dict[str, Column]:
     """The 19 enriched snapshot columns of a video item, by name, in snapshot order."""
     snippet, stats, details = item["snippet"], item["statistics"], item["contentDetails"]

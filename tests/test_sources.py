@@ -1,5 +1,6 @@
 """Landed responses read from JSON lines give the same results as from Parquet."""
 
+from channelscope import schemas
 from channelscope.operators.responses import channel_stats, comment_threads
 from channelscope.plans.enrich import enrich_snapshot
 from channelscope.session import work_dir
@@ -14,6 +15,9 @@ def test_json_lines_match_parquet(spark, data_dir):
     json = LandedTables(spark, root, fmt="json")
     for table, schema in TABLE_SCHEMAS.items():
         assert json.read(table).schema == schema
+    enriched = enrich_snapshot(parquet)
+    declared = [(f.name, f.dataType) for f in schemas.ENRICHED_SNAPSHOT.fields]
+    assert [(f.name, f.dataType) for f in enriched.schema.fields] == [("run_id", schemas.S), *declared]
     for build in (enrich_snapshot, lambda t: channel_stats(t.channels), lambda t: comment_threads(t.comments)):
         a, b = build(parquet), build(json)
         assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
