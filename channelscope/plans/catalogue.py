@@ -347,10 +347,14 @@ def schema_conform(spark: SparkSession, root: str) -> DataFrame:
 
 
 def normalize_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Clean the newest snapshot run, publish its six star tables as one version, report their sizes."""
+    """Clean the newest snapshot run, publish its six star tables as one version, report their sizes.
+
+    The snapshot columns bind by position to the fixed 21-column layout.
+    """
     landed = _landed(spark, root)
-    run = cl.newest_run_id(landed.snapshots)
-    rows = cl.typed_snapshot(cl.for_run(landed.snapshots, run))
+    snapshots = landed.read_by_position("video_snapshots")
+    run = cl.newest_run_id(snapshots)
+    rows = cl.typed_snapshot(cl.for_run(snapshots, run))
     store_root = work_dir(spark, "published")
     nz.publish_clean_rows(spark, rows, store_root, run_id=run)
     return TableStore(spark, store_root).current_counts().select("table_name", "n_rows", "n_columns")

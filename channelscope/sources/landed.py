@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from channelscope import schemas
@@ -40,6 +41,18 @@ def read_landed(spark: SparkSession, path: str, table: str, fmt: str = "parquet"
     raise ValueError(f"unsupported landed format: {fmt}")
 
 
+def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Bind ``df``'s columns, in order, to the names and types of ``schema``.
+
+    Column names in the data are ignored, as in a headerless CSV; a column
+    count that differs from the schema raises ``ValueError``.
+    """
+    if len(df.columns) != len(schema.fields):
+        raise ValueError(f"expected {len(schema.fields)} columns, found {len(df.columns)}")
+    renamed = df.toDF(*schema.fieldNames())
+    return renamed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 @dataclass(frozen=True)
 class LandedTables:
     """The landed tables of one landing root: ``<root>/<table>.<ext>``."""
@@ -64,6 +77,12 @@ class LandedTables:
     def read(self, table: str) -> DataFrame:
         return read_landed(self.spark, self.path(table), table, self.fmt)
 
+    def read_by_position(self, table: str) -> DataFrame:
+        """Read ``table`` with the file's own schema, bound by position to the fixed one."""
+        reader = self.spark.read if self.fmt == "parquet" else self.spark.read.schema(TABLE_SCHEMAS[table])
+        df = reader.format(self.fmt).load(self.path(table))
+        return bind_by_position(df, TABLE_SCHEMAS[table])
+
     @property
     def channels(self) -> DataFrame:
         return self.read("channel_responses")
