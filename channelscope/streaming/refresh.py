@@ -83,7 +83,9 @@ class ManifestRefresh:
         if newest is None:
             return
         current = self.store.current()
-        if current is not None and (newest.captured_at, newest.run_id) < (current.captured_at, current.run_id):
+        if current is not None and current.captured_at is not None and (
+            (newest.captured_at, newest.run_id) < (current.captured_at, current.run_id)
+        ):
             return
         # Group paths of one run: landing metadata, a handful of short strings.
         paths = {
