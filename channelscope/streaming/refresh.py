@@ -20,6 +20,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from channelscope import schemas
@@ -99,9 +100,19 @@ class ManifestRefresh:
                 return
         self.rebuild(newest.run_id, newest.captured_at, sorted(known | paths))
 
-    def run(self, manifests: DataFrame, checkpoint_location: str, available_now: bool = True,
-            processing_time: str = "5 minutes") -> None:
-        """Run the stream; with ``available_now`` it stops after the landed manifests."""
+    def run(
+        self,
+        manifests: DataFrame,
+        checkpoint_location: str,
+        available_now: bool = True,
+        processing_time: str = "5 minutes",
+    ) -> StreamingQuery:
+        """Run the stream and return it.
+
+        With ``available_now`` the call processes the manifests landed so far
+        and returns when done; otherwise the stream keeps running on a
+        ``processing_time`` trigger (the extraction interval) until stopped.
+        """
         writer = manifests.writeStream.foreachBatch(self.handle_batch).option(
             "checkpointLocation", checkpoint_location
         )
@@ -109,3 +120,4 @@ class ManifestRefresh:
         query = writer.start()
         if available_now:
             query.awaitTermination()
+        return query
