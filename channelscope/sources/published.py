@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, Row, SparkSession
@@ -46,6 +47,18 @@ def _write_counted(df: DataFrame, path: str, mode: str) -> int:
     return int(obs.get["n_rows"])
 
 
+def _write_all(tables: dict[str, DataFrame], path_of, mode: str) -> dict[str, int]:
+    """Write every table as its own Spark job, concurrently; raise if any write failed.
+
+    Concurrent jobs share the executors, so small tables do not leave the
+    cluster idle while a large one is written.  All writes finish (or fail)
+    before this returns.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+        futures = {name: pool.submit(_write_counted, df, path_of(name), mode) for name, df in tables.items()}
+    return {name: future.result() for name, future in futures.items()}
+
+
 class TableStore:
     """Versioned, all-or-nothing publication of a set of tables under ``root``."""
 
@@ -75,10 +88,8 @@ class TableStore:
         """
         now = dt.datetime.now(dt.timezone.utc)
         version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-        counts = []
-        for name, df in tables.items():
-            n = _write_counted(df, f"{self._version_dir(version)}/{name}", "errorifexists")
-            counts.append(Row(table_name=name, n_rows=n, n_columns=len(df.columns)))
+        written = _write_all(tables, lambda name: f"{self._version_dir(version)}/{name}", "errorifexists")
+        counts = [Row(table_name=name, n_rows=written[name], n_columns=len(df.columns)) for name, df in tables.items()]
         marker = Row(
             version=version,
             run_id=run_id,
@@ -135,7 +146,7 @@ def overwrite_tables(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
 
     A failed write raises; nothing is swallowed.
     """
-    return {name: _write_counted(df, f"{root.rstrip('/')}/{name}", "overwrite") for name, df in tables.items()}
+    return _write_all(tables, lambda name: f"{root.rstrip('/')}/{name}", "overwrite")
 
 
 def read_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
