@@ -12,6 +12,8 @@ and joined from there.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,8 +135,11 @@ def star_tables(clean: DataFrame, keep_null_keys: bool = False) -> dict[str, Dat
     ``keep_null_keys`` keeps videos with a null definition or caption in
     ``info`` (keyed to the null member) instead of dropping them.
     """
-    definitions = dimension(clean, "definition", "definition_id")
-    captions = dimension(clean, "caption", "caption_id")
+    # The two dimensions are independent jobs; build them side by side.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        pending_definitions = pool.submit(dimension, clean, "definition", "definition_id")
+        pending_captions = pool.submit(dimension, clean, "caption", "caption_id")
+    definitions, captions = pending_definitions.result(), pending_captions.result()
     built = {
         "info": info_table(clean, definitions, captions, keep_null_keys),
         "description": description_table(clean),
