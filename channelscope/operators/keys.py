@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelscope.session import checkpoint_root
+
 
 @dataclass(frozen=True)
 class KeyedValues:
@@ -33,6 +35,7 @@ def keyed_values(values: DataFrame, column: str, key: str, num_partitions: int |
     volume, so a three-value dimension becomes one small partition and a
     large one spreads over many.
     """
+    checkpoint_root(values.sparkSession)
     order = F.col(column).asc_nulls_last()
     distinct = values.select(column).distinct()
     ranged = distinct.repartitionByRange(num_partitions, order) if num_partitions else distinct.repartitionByRange(order)

@@ -24,7 +24,7 @@ from channelscope.operators.features import enrich_column_map, item_feature
 from channelscope.operators.playlists import playlist_cap as cap_entries
 from channelscope.plans import enrich as en
 from channelscope.plans import normalize as nz
-from channelscope.session import configure, work_dir
+from channelscope.session import checkpoint_root, configure, work_dir
 from channelscope.sources.landed import LandedTables
 from channelscope.sources.published import TableStore
 from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
@@ -446,6 +446,7 @@ def enrich_snapshot(spark: SparkSession, root: str) -> DataFrame:
     CSV and the returned rows both read it, so the landed responses are
     scanned once.
     """
+    checkpoint_root(spark)
     snapshot = en.enrich_snapshot(_landed(spark, root)).checkpoint(eager=True)
     write_snapshot_csv(snapshot, work_dir(spark, "snapshot_csv"))
     return snapshot

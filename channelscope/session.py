@@ -31,20 +31,19 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names for this session.
 
-    Raises when the session has none: a machine-local fallback would break on
-    a cluster, so the caller must set ``spark.checkpoint.dir`` or call
-    ``SparkContext.setCheckpointDir``.
+    Taken from the SparkContext or ``spark.checkpoint.dir``.  Only when the
+    session names none is one set: ``_checkpoints`` under the session's
+    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on
+    shared storage.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            spark.sparkContext.setCheckpointDir(root)
-            root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "no shared checkpoint folder: set spark.checkpoint.dir on the session"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            warehouse = spark.conf.get("spark.sql.warehouse.dir")
+            configured = f"{warehouse.rstrip('/')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(configured)
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
