@@ -26,20 +26,11 @@ from channelscope.plans import enrich as en
 from channelscope.plans import normalize as nz
 from channelscope.session import checkpoint_root, configure, work_dir
 from channelscope.sources.landed import LandedTables
-from channelscope.sources.published import TableStore
+from channelscope.sources.published import TableStore, write_per_run
 from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from channelscope.streaming.refresh import ManifestRefresh, manifest_stream
 
 
-def per_run_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet with one folder per run.
-
-    Rebalancing on run_id keeps the file count near one per run, while
-    adaptive execution splits a run that holds a large share of the rows.
-    """
-    df.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
-
-
 def _landed(spark: SparkSession, root: str) -> LandedTables:
     configure(spark)
     return LandedTables(spark, root)
@@ -124,7 +115,7 @@ def channel_stats_table(spark: SparkSession, root: str) -> DataFrame:
     landed = _landed(spark, root)
     out = work_dir(spark, "channel_stats")
     stats = ch.tracked_channel_stats(landed.channels, landed.tracked)
-    per_run_table(stats, out)
+    write_per_run(stats, out)
     return spark.read.parquet(out).select(*stats.columns)
 
 
@@ -151,7 +142,7 @@ def video_comments_table(spark: SparkSession, root: str) -> DataFrame:
     landed = _landed(spark, root)
     out = work_dir(spark, "video_comments")
     comments = en.video_comments(landed)
-    per_run_table(comments, out)
+    write_per_run(comments, out)
     return spark.read.parquet(out).select(*comments.columns)
 
 

@@ -152,3 +152,12 @@ def overwrite_tables(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
 def read_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, DataFrame]:
     """Read tables written by :func:`overwrite_tables`."""
     return {name: spark.read.parquet(f"{root.rstrip('/')}/{name}") for name in names}
+
+
+def write_per_run(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Parquet with one folder per run under ``path``, replacing it.
+
+    Rebalancing on run_id keeps the file count near one per run, while
+    adaptive execution splits a run that holds a large share of the rows.
+    """
+    df.hint("rebalance", "run_id").write.mode("overwrite").partitionBy("run_id").parquet(path)
