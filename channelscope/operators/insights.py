@@ -182,3 +182,29 @@ def tag_performance(clean: DataFrame) -> DataFrame:
         F.avg("viewCount").alias("avg_views"),
         F.avg(engagement).alias("avg_engagement"),
     )
+
+
+# Duration bands of the format report: (label, lower bound in seconds), ascending;
+# a band runs up to the next band's bound.
+DURATION_BANDS = [("under_1m", 0), ("1m_10m", 60), ("10m_30m", 600), ("30m_60m", 1800), ("over_1h", 3600)]
+
+
+def duration_band(seconds: F.Column) -> F.Column:
+    """The label of the duration band ``seconds`` falls in; null seconds give null."""
+    band = F.when(seconds.isNull(), F.lit(None))
+    for label, lower in reversed(DURATION_BANDS):
+        band = band.when(seconds >= lower, F.lit(label))
+    return band
+
+
+def engagement_by_format(clean: DataFrame) -> DataFrame:
+    """Rows, mean views and mean engagement per (definition, caption, duration band).
+
+    Null keys form their own groups.  ``avg_views`` ignores null view counts;
+    ``avg_engagement`` is the mean of likeRatio + commentRatio over rows with
+    views > 0 (null when there are none).
+    """
+    engagement = F.when(F.col("viewCount") > 0, F.col("likeRatio") + F.col("commentRatio"))
+    return clean.groupBy("definition", "caption", duration_band(F.col("durationSecs")).alias("duration_band")).agg(
+        F.count(F.lit(1)).alias("n_videos"), _mean_views(), F.avg(engagement).alias("avg_engagement")
+    )

@@ -422,6 +422,11 @@ def channel_subscriber_growth(spark: SparkSession, root: str) -> DataFrame:
     return hi.channel_subscriber_growth(stats, landed.channels)
 
 
+def engagement_by_format(spark: SparkSession, root: str) -> DataFrame:
+    """Mean views and engagement by definition, caption and duration band in the newest run."""
+    return ins.engagement_by_format(_clean_newest(spark, root))
+
+
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     """Mean views and engagement per normalised tag in the newest run."""
     return ins.tag_performance(_clean_newest(spark, root))
