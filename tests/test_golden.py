@@ -132,3 +132,24 @@ def test_allowlist_accepts_a_list(spark):
     from channelscope.operators.channels import allowlisted
 
     assert [r.channel_id for r in allowlisted(df, ["UCb", "UCb"]).collect()] == ["UCb"]
+
+
+def test_cleaning_clean_rows_again_changes_nothing(spark, data_dir):
+    """Clean rows written back as snapshot text and cleaned again are the same rows."""
+    from channelscope.sources.landed import LandedTables
+    from channelscope.sources.snapshot_csv import SNAPSHOT_TIME_FORMAT
+
+    once = clean_videos(LandedTables(spark, f"{data_dir}/odd").snapshots)
+    as_text = once.select(
+        "run_id",
+        *[
+            (
+                F.date_format(c, SNAPSHOT_TIME_FORMAT) if c == "publishedAt"
+                else F.lit(None).cast("string") if c in ("favouriteCount", "duration")
+                else F.col(c).cast("string")
+            ).alias(c)
+            for c in schemas.SNAPSHOT_CELLS
+        ],
+    )
+    twice = clean_videos(as_text)
+    assert sorted(twice.collect(), key=str) == sorted(once.collect(), key=str)
