@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelscope.functions import tags_text_to_array
+from channelscope.operators.ordered import with_previous
 
 TOP_K = 3
 # Rank accuracy of approximate percentiles: relative rank error 1 / accuracy.
@@ -208,3 +209,29 @@ def engagement_by_format(clean: DataFrame) -> DataFrame:
     return clean.groupBy("definition", "caption", duration_band(F.col("durationSecs")).alias("duration_band")).agg(
         F.count(F.lit(1)).alias("n_videos"), _mean_views(), F.avg(engagement).alias("avg_engagement")
     )
+
+
+def upload_gaps(clean: DataFrame, num_partitions: int | None = None) -> DataFrame:
+    """Posting cadence per channel: uploads, first and last upload, mean and longest gap in days.
+
+    Uploads are the distinct (channelTitle, video_id, publishedAt) with a
+    publish time, in publish order (ties by video_id).  A gap is the time
+    from one upload to the next; channels with one upload have null gaps.
+    A null channelTitle is a channel of its own.
+    The previous upload comes from a range-partitioned order, so a channel
+    with a large share of the uploads is not sorted in one task.
+    """
+    uploads = (
+        clean.where(F.col("publishedAt").isNotNull())
+        .select("channelTitle", "video_id", "publishedAt")
+        .distinct()
+    )
+    ordered = with_previous(uploads, "channelTitle", ["publishedAt", "video_id"], ["publishedAt"], num_partitions)
+    gap_days = (F.unix_micros("publishedAt") - F.unix_micros("previous_publishedAt")) / F.lit(86_400_000_000.0)
+    return ordered.groupBy("channelTitle").agg(
+        F.count(F.lit(1)).alias("n_uploads"),
+        F.min("publishedAt").alias("first_upload"),
+        F.max("publishedAt").alias("last_upload"),
+        F.avg(gap_days).alias("avg_gap_days"),
+        F.max(gap_days).alias("max_gap_days"),
+    )

@@ -427,6 +427,11 @@ def engagement_by_format(spark: SparkSession, root: str) -> DataFrame:
     return ins.engagement_by_format(_clean_newest(spark, root))
 
 
+def upload_gap_days(spark: SparkSession, root: str) -> DataFrame:
+    """Posting cadence per channel in the newest run: uploads and mean and longest gaps in days."""
+    return ins.upload_gaps(_typed_newest(spark, root))
+
+
 def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     """Mean views and engagement per normalised tag in the newest run."""
     return ins.tag_performance(_clean_newest(spark, root))
