@@ -31,6 +31,11 @@ PLANNED = [
     "favorite_upload_day",
     "channel_view_quantiles_approx",
     "distinct_videos_per_channel_approx",
+    "video_view_growth",
+    "channel_subscriber_growth",
+    "tag_performance",
+    "engagement_by_format",
+    "upload_gap_days",
 ]
 
 
@@ -69,3 +74,9 @@ def test_dimension_join_is_broadcast(spark, data_dir, capsys):
     clean = clean_latest_run(LandedTables(spark, f"{data_dir}/sf0.001").snapshots)
     plan = plan_of(definition_key_join(clean), capsys)
     assert "BroadcastHashJoin" in plan
+
+
+def test_upload_gaps_never_window_a_whole_channel(spark, data_dir, capsys):
+    plan = plan_of(catalogue.upload_gap_days(spark, f"{data_dir}/sf0.001"), capsys)
+    windows = [line for line in plan.splitlines() if "Arguments:" in line and "windowspecdefinition" in line]
+    assert windows and all("_part" in line for line in windows)
