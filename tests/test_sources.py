@@ -41,7 +41,7 @@ def test_package_imports_without_a_session():
     assert done.returncode == 0, done.stderr
 
 
-def test_bind_by_position_ignores_names_and_checks_width(spark):
+def test_bind_by_position_ignores_names_and_verifies_width(spark):
     import pytest
 
     from channelscope.sources.landed import bind_by_position
