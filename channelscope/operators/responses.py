@@ -200,3 +200,24 @@ def failed_comment_fetches(comment_responses: DataFrame) -> DataFrame:
 def first_comments(threads: DataFrame, n: int = 10) -> DataFrame:
     """Cut each thread to its first ``n`` texts, order kept."""
     return threads.withColumn("comments", F.slice("comments", 1, n))
+
+
+def comment_activity(threads: DataFrame) -> DataFrame:
+    """Per fetched thread: comments, blank comments and mean text length.
+
+    ``n_blank`` counts texts that are empty or only whitespace; null texts
+    count as comments but not as blank.  ``avg_length`` is the mean length in
+    code points of the non-null texts (null for an empty thread).  Works on
+    the arrays in place, so no thread is exploded or regrouped.
+    """
+    comments = F.col("comments")
+    texts = F.filter(comments, lambda t: t.isNotNull())
+    lengths = F.transform(texts, lambda t: F.length(t))
+    total = F.aggregate(lengths, F.lit(0).cast("long"), lambda acc, n: acc + n)
+    return threads.select(
+        "run_id",
+        "video_id",
+        F.size(comments).alias("n_comments"),
+        F.size(F.filter(texts, lambda t: F.trim(t, F.lit("\t\n\r ")) == "")).alias("n_blank"),
+        F.when(F.size(texts) > 0, total / F.size(texts)).alias("avg_length"),
+    )

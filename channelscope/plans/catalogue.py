@@ -73,6 +73,11 @@ def comments_first_n(spark: SparkSession, root: str) -> DataFrame:
     return rs.first_comments(rs.comment_threads(_landed(spark, root).comments))
 
 
+def comment_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Comments, blank comments and mean text length of every fetched thread."""
+    return rs.comment_activity(rs.comment_threads(_landed(spark, root).comments))
+
+
 def failed_response_filter(spark: SparkSession, root: str) -> DataFrame:
     """Comment fetches whose counted response failed (null items)."""
     return rs.failed_comment_fetches(_landed(spark, root).comments)

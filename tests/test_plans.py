@@ -36,6 +36,7 @@ PLANNED = [
     "tag_performance",
     "engagement_by_format",
     "upload_gap_days",
+    "comment_activity",
 ]
 
 
