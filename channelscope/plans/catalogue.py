@@ -1,7 +1,8 @@
 """Named jobs over a landing root.
 
 Each function takes a session and the folder holding the landed tables
-(``<root>/<table>.parquet``) and returns a DataFrame.  Jobs that write
+(``<root>/<table>.parquet``, or ``<root>/<table>.json`` as JSON lines) and
+returns a DataFrame.  Jobs that write
 (snapshot CSV files, published tables, per-run tables) write under a fresh
 folder inside the session's shared checkpoint folder and return what they
 wrote, read back.
@@ -33,7 +34,8 @@ from channelscope.streaming.refresh import ManifestRefresh, manifest_stream
 
 def _landed(spark: SparkSession, root: str) -> LandedTables:
     configure(spark)
-    return LandedTables(spark, root)
+    # Each landed table may be Parquet or JSON lines; both use the fixed schemas.
+    return LandedTables(spark, root, fmt="auto")
 
 
 def _clean_newest(spark: SparkSession, root: str) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,15 +56,30 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class LandedTables:
-    """The landed tables of one landing root: ``<root>/<table>.<ext>``."""
+    """The landed tables of one landing root: ``<root>/<table>.<ext>``.
+
+    ``fmt`` is ``parquet``, ``json`` (JSON lines) or ``auto``: per table,
+    ``<table>.parquet`` when it exists, else ``<table>.json``.
+    """
 
     spark: SparkSession
     root: str
     fmt: str = "parquet"
 
+    def format_of(self, table: str) -> str:
+        if self.fmt != "auto":
+            return self.fmt
+        try:
+            self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table, "parquet"))
+            return "parquet"
+        except AnalysisException:
+            return "json"
+
+    def _path(self, table: str, fmt: str) -> str:
+        return f"{self.root.rstrip('/')}/{table}.{'parquet' if fmt == 'parquet' else 'json'}"
+
     def path(self, table: str) -> str:
-        ext = "parquet" if self.fmt == "parquet" else "json"
-        return f"{self.root.rstrip('/')}/{table}.{ext}"
+        return self._path(table, self.format_of(table))
 
     def stream_path(self, table: str) -> str:
         """A glob naming exactly this table's path, whether it is one file or a folder.
@@ -75,12 +91,14 @@ class LandedTables:
         return f"{path[:-1]}[{path[-1]}]"
 
     def read(self, table: str) -> DataFrame:
-        return read_landed(self.spark, self.path(table), table, self.fmt)
+        fmt = self.format_of(table)
+        return read_landed(self.spark, self._path(table, fmt), table, fmt)
 
     def read_by_position(self, table: str) -> DataFrame:
         """Read ``table`` with the file's own schema, bound by position to the fixed one."""
-        reader = self.spark.read if self.fmt == "parquet" else self.spark.read.schema(TABLE_SCHEMAS[table])
-        df = reader.format(self.fmt).load(self.path(table))
+        fmt = self.format_of(table)
+        reader = self.spark.read if fmt == "parquet" else self.spark.read.schema(TABLE_SCHEMAS[table])
+        df = reader.format(fmt).load(self._path(table, fmt))
         return bind_by_position(df, TABLE_SCHEMAS[table])
 
     @property

@@ -18,6 +18,12 @@ def test_json_lines_match_parquet(spark, data_dir):
     enriched = enrich_snapshot(parquet)
     declared = [(f.name, f.dataType) for f in schemas.ENRICHED_SNAPSHOT.fields]
     assert [(f.name, f.dataType) for f in enriched.schema.fields] == [("run_id", schemas.S), *declared]
+    from channelscope.plans import catalogue
+
+    auto = catalogue.enrich_snapshot_uncapped(spark, root)
+    assert sorted(auto.collect(), key=str) == sorted(
+        catalogue.enrich_snapshot_uncapped(spark, f"{data_dir}/sf0.001").collect(), key=str
+    )
     for build in (enrich_snapshot, lambda t: channel_stats(t.channels), lambda t: comment_threads(t.comments)):
         a, b = build(parquet), build(json)
         assert sorted(a.collect(), key=str) == sorted(b.collect(), key=str)
