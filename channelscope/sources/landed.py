@@ -7,7 +7,7 @@ inference pass runs and only the referenced (nested) columns are scanned.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -65,15 +65,19 @@ class LandedTables:
     spark: SparkSession
     root: str
     fmt: str = "parquet"
+    _formats: dict[str, str] = field(default_factory=dict, compare=False, repr=False)
 
     def format_of(self, table: str) -> str:
+        """The format ``table`` is read in; with ``auto``, found once per table."""
         if self.fmt != "auto":
             return self.fmt
-        try:
-            self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table, "parquet"))
-            return "parquet"
-        except AnalysisException:
-            return "json"
+        if table not in self._formats:
+            try:
+                self.spark.read.schema(TABLE_SCHEMAS[table]).parquet(self._path(table, "parquet"))
+                self._formats[table] = "parquet"
+            except AnalysisException:
+                self._formats[table] = "json"
+        return self._formats[table]
 
     def _path(self, table: str, fmt: str) -> str:
         return f"{self.root.rstrip('/')}/{table}.{'parquet' if fmt == 'parquet' else 'json'}"
