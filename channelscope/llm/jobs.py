@@ -9,13 +9,16 @@ from channelscope.llm import (
     decontamination,
     exact_dedup,
     language_id,
+    markov_model,
     mixing,
     near_dedup,
     personal_data,
     substring_dedup,
     toxicity,
+    web_archive,
 )
 from channelscope.llm.common import read_table, stored
+from channelscope.session import work_dir
 
 #: Score from which a text is called toxic.
 TOXIC_SCORE = 0.3
@@ -76,3 +79,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     """Personal data found in each document."""
     return personal_data.personal_data_report(read_table(spark, root, "documents"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of each document under a model learned from nine tenths of them."""
+    documents = read_table(spark, root, "documents").select("doc_id", "text", _held_out(10, 0))
+    scored = markov_model.score_texts(documents.withColumn("taught", ~F.col("held_out")), "taught")
+    return scored.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives and read every record back through the index."""
+    pages = read_table(spark, root, "pages")
+    folder = work_dir(spark, "web-archive")
+    captures = web_archive.write_archives(pages, folder)
+    index = web_archive.write_index(captures, folder)
+    return web_archive.look_up(pages.select("url"), index, folder)

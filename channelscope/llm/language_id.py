@@ -26,14 +26,17 @@ TEXTS_PER_LANGUAGE = 4000
 EVIDENCE = 40
 AMBIGUOUS_SHARE = 0.4
 _SLICE = 1 << 20
+#: ASCII characters that are no letters count as a space.
+_LETTERS = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint32)
 
 
 def trigram_buckets(text: str | None) -> np.ndarray:
-    """Hash bucket of each letter trigram, word ends included; empty if there is no letter."""
-    letters = re.sub(r"[\W\d_]+", " ", (text or "").lower())
-    if not letters.strip():
+    """Hash bucket of each character trigram, word ends included; empty if there is no letter."""
+    if not text or not re.search(r"[^\W\d_]", text):
         return np.zeros(0, np.uint32)
-    codes = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
+    plain = _LETTERS[np.minimum(codes, 127)]
+    codes = np.where(codes < 128, plain, codes)
     mixed = codes[:-2] * np.uint32(0x9E3779B1) + codes[1:-1] * np.uint32(0x85EBCA6B) + codes[2:] * np.uint32(0xC2B2AE35)
     return mixed >> np.uint32(16)
 

@@ -17,7 +17,7 @@ Where just two meet, the pair is compared directly; the others emit full balls.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -46,14 +46,13 @@ def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
         return 0
     count = max(1, len(words) - shingle_words + 1)
     ones = np.zeros(BITS, np.int64)
-    digest, join = xxhash.xxh64_intdigest, b" ".join
     for start in range(0, count, _SLICE):
-        stop = min(count, start + _SLICE)
-        hashes = np.array(
-            [digest(join(words[i : i + shingle_words]), SEED) for i in range(start, stop)], dtype=np.uint64
-        )
-        ones += np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(ones * 2 > count, bitorder="little").view(np.int64)[0])
+        part = words[start : start + _SLICE + shingle_words - 1]
+        shingles = zip(*(part[i:] for i in range(shingle_words))) if len(words) >= shingle_words else [part]
+        digests = b"".join(map(xxhash.xxh64_digest, map(b" ".join, shingles), repeat(SEED)))
+        bits = np.unpackbits(np.frombuffer(digests, np.uint8).reshape(-1, BITS // 8), axis=1)
+        ones += bits.sum(axis=0, dtype=np.int64)
+    return int.from_bytes(np.packbits(ones * 2 > count).tobytes(), "big", signed=True)
 
 
 def fingerprints(

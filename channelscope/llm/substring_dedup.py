@@ -38,10 +38,18 @@ _BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95))
 
 
 def _mixed(values: np.ndarray, salt: int) -> np.ndarray:
-    values = (values ^ np.uint64(salt * 0x2545F4914F6CDD1D & 2**64 - 1)) * np.uint64(0xFF51AFD7ED558CCD)
-    values ^= values >> np.uint64(32)
-    values *= np.uint64(0xC4CEB9FE1A85EC53)
-    return values ^ (values >> np.uint64(29))
+    """Another random-looking number for each number; the inputs are hashes already."""
+    values = values * np.uint64(0x9E3779B97F4A7C15 + 2 * salt)
+    return values ^ (values >> np.uint64(32))
+
+
+def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
+    """Smallest or largest of every ``width`` neighbours, by doubling."""
+    span = 1
+    while span * 2 <= width:
+        values = choose(values[:-span], values[span:])
+        span *= 2
+    return choose(values[: len(values) - width + span], values[width - span :]) if width > span else values
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -49,51 +57,54 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 def word_numbers(words: list[bytes]) -> np.ndarray:
-    digest = xxhash.xxh64_intdigest
-    return np.fromiter((digest(w) for w in words), np.uint64, len(words))
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
 
 
 def window_anchors(numbers: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
-    """Name and place of the anchor of every window of words."""
+    """The anchor of every window of words, and the anchors once for each place they stand at."""
     size = len(numbers)
     if size < window:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     names, starts, edges = numbers, np.arange(size), np.zeros(size + 1, np.int32)
     for level in range(ROUNDS):
-        first = np.nonzero(np.concatenate([[True], names[1:] != names[:-1]]))[0]
-        length = np.diff(np.append(first, len(names)))
-        ends = np.append(starts[first][1:], size)
-        names, starts, runs = names[first], starts[first], length > 1
-        if runs.any():
-            names = np.where(runs, _mixed(names + length.astype(np.uint64), 77), names)
+        same = names[1:] == names[:-1]
+        if same.any():
+            first = np.nonzero(np.append(True, ~same))[0]
+            length = np.diff(np.append(first, len(names)))
+            ends = np.append(starts[first][1:], size)
+            names, starts, runs = names[first], starts[first], length > 1
+            names = np.where(runs, _mixed(names + length.astype(np.uint64), 7), names)
             np.add.at(edges, starts[runs], 1)
             np.add.at(edges, ends[runs], -1)
-        right = _mixed(names, level + 1) >> np.uint64(63) == 1
-        pair = np.nonzero(~right[:-1] & right[1:])[0]
+        right = (names * np.uint64(0xC2B2AE3D27D4EB4F + 2 * level)) >> np.uint64(63) == 1
+        second = np.append(False, ~right[:-1] & right[1:])
+        pair = np.nonzero(second)[0] - 1
         names = names.copy()
-        names[pair] = _mixed(names[pair] * np.uint64(3) + _mixed(names[pair + 1], 99), level + 50)
-        keep = np.ones(len(names), bool)
-        keep[pair + 1] = False
-        names, starts = names[keep], starts[keep]
-    # Order by name, then by place: the upper bits decide, equal names fall to the first.
+        names[pair] = _mixed(names[pair] * np.uint64(3) + _mixed(names[pair + 1], 99), level)
+        names, starts = names[~second], starts[~second]
     at = np.full(size, _NONE)
     at[starts] = np.clip(names, 1, _NONE - np.uint64(1))
-    choices = np.lib.stride_tricks.sliding_window_view(at[_MARGIN : size - _MARGIN - _LONGEST + 1], window - 2 * _MARGIN - _LONGEST + 1)
-    place = choices.argmin(axis=1)
-    anchors = choices[np.arange(len(place)), place].copy()
-    touched = np.concatenate([[0], np.cumsum(np.cumsum(edges[:-1]) > 0)])
-    anchors[touched[window:] > touched[: size - window + 1]] = IN_RUN
-    return anchors, place + np.arange(len(place)) + _MARGIN
-
-
-def window_hashes(numbers: np.ndarray, window: int = WINDOW_WORDS) -> list[np.ndarray]:
-    """Two independent 64-bit hashes of every window of words."""
+    at, width = at[_MARGIN : size - _MARGIN - _LONGEST + 1], window - 2 * _MARGIN - _LONGEST + 1
+    anchors = _sliding(at, width, np.minimum)
+    # A symbol is an anchor if the largest choice of all windows around it is no smaller than itself.
+    around = np.concatenate([np.zeros(width - 1, np.uint64), anchors, np.zeros(width - 1, np.uint64)])
+    places = at[_sliding(around, width, np.maximum) == at]
+    if edges.any():
+        touched = np.append(0, np.cumsum(np.cumsum(edges[:-1]) > 0))
+        anchors = np.where(touched[window:] > touched[: size - window + 1], np.uint64(IN_RUN), anchors)
+        places = np.append(places, np.uint64(IN_RUN))
+    return anchors, places
+
+
+def window_hashes(numbers: np.ndarray, starts: np.ndarray, window: int = WINDOW_WORDS) -> list[np.ndarray]:
+    """Two independent 64-bit hashes of the windows of words at the given starts."""
     found = []
     for base in _BASES:
-        powers = np.cumprod(np.full(len(numbers) + 1, base, np.uint64))
-        inverse = np.cumprod(np.full(len(numbers) + 1, pow(int(base), -1, 2**64), np.uint64))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_mixed(numbers, int(base) & 255) * powers[:-1], dtype=np.uint64)])
-        found.append((sums[window:] - sums[:-window]) * inverse[: len(numbers) - window + 1])
+        powers = np.full(len(numbers) + 1, base, np.uint64).cumprod()
+        terms = _mixed(numbers, int(base) & 255) * powers[:-1]
+        sums = np.append(np.uint64(0), terms.cumsum(dtype=np.uint64))
+        inverse = np.full(len(numbers) + 1, pow(int(base), -1, 2**64), np.uint64).cumprod()
+        found.append((sums[starts + window] - sums[starts]) * inverse[starts])
     return found
 
 
@@ -118,10 +129,8 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         for batch in batches:
             found = []
             for text in batch.column(2):
-                anchors, places = window_anchors(word_numbers(split_words(text.as_py())), window)
-                # An anchor counts once for each place it stands at.
-                new = np.append(True, (places[1:] != places[:-1]) | (anchors[1:] != anchors[:-1]))[: len(anchors)]
-                found.append(np.unique(anchors[new], return_counts=True))
+                _, places = window_anchors(word_numbers(split_words(text.as_py())), window)
+                found.append(np.unique(places, return_counts=True))
             yield _of_rows(batch, found, ["anchor", "uses"])
 
     anchors = stored(texts.mapInArrow(anchored, f"doc_id {id_type}, key long, anchor long, uses long"), "anchors")
@@ -145,7 +154,7 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 numbers = word_numbers(split_words(text.as_py()))
                 known = anchors.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 starts = np.nonzero(np.isin(window_anchors(numbers, window)[0], known))[0]
-                found.append((starts, *(h[starts] for h in window_hashes(numbers, window))))
+                found.append((starts, *window_hashes(numbers, starts, window)))
             yield _of_rows(batch, found, ["start", "h1", "h2"])
 
     windows = stored(candidates.mapInArrow(hashed, f"doc_id {id_type}, key long, start long, h1 long, h2 long"), "windows")

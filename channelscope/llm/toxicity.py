@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,13 +34,16 @@ GAPS = [(a, b) for a in (1, 2) for b in (1, 2)]
 CLEAN_WEIGHT = 4.0
 RIDGE = 0.03
 NEWTON_STEPS = 15
-_SLICE = 1 << 19
+#: Words looked at together, and word values that a task remembers at most.
+_SLICE = 20_000
+TEXTS_TOGETHER = 200
+_REMEMBERED = 500_000
 
 
-def words_of(text: str | None) -> str:
-    """Lower-cased words, a space before each; letters spelled out singly are joined."""
-    plain = re.sub(r"\s+", " ", (text or "").lower())
-    return " " + re.sub(r"(?<=\b\w) (?=\w\b)", "", plain).strip()
+def words_of(text: str | None) -> set[str]:
+    """Distinct lower-cased words; letters spelled out singly are joined."""
+    plain = " ".join((text or "").lower().split())
+    return set(re.sub(r" (?<=\b\w )(?=\w\b)", "", plain).split(" ")) - {""}
 
 
 def _subsequences(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
@@ -67,24 +70,21 @@ class ToxicityModel:
     slope: float
     shift: float
 
-    def decision(self, text: str | None) -> float:
-        """Largest decision value of any word; the offset alone if there is none."""
-        words, best, start = words_of(text), 0.0, 0
-        while start < len(words):
-            stop = start + _SLICE
-            stop = len(words) if stop >= len(words) else max(words.find(" ", stop), 0) or len(words)
-            codes = _codes(words[start:stop])
-            count = int((codes == 32).sum())
-            value, square = np.zeros(count), np.full(count, 1e-9)
-            for word, bucket, weight in _subsequences(codes):
-                value += weight * np.bincount(word, self.table[bucket], count)
-                square += weight * weight * np.bincount(word, minlength=count)
-            best = max(best, float((value / np.sqrt(square)).max(initial=0.0)))
-            start = stop
-        return best + self.offset
-
-    def score(self, text: str | None) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.decision(text) + self.shift, -30, 30))))
+    def decisions(self, texts: Iterable[set[str]], known: dict[str, float]) -> list[float]:
+        """Largest decision value of any word of each text; ``known`` keeps the values of words met before."""
+        texts = list(texts)
+        new = sorted(w for w in set().union(*texts) if w not in known)
+        for start in range(0, len(new), _SLICE):
+            part = new[start : start + _SLICE]
+            value, square = np.zeros(len(part)), np.full(len(part), 1e-9)
+            for word, bucket, weight in _subsequences(_codes("".join(f" {w}" for w in part))):
+                value += weight * np.bincount(word, self.table[bucket], len(part))
+                square += weight * weight * np.bincount(word, minlength=len(part))
+            known.update(zip(part, (value / np.sqrt(square)).tolist()))
+        return [max(map(known.__getitem__, words), default=0.0) + self.offset for words in texts]
+
+    def scores(self, decisions: list[float]) -> np.ndarray:
+        return 1 / (1 + np.exp(-np.clip(self.slope * np.array(decisions) + self.shift, -30, 30)))
 
 
 def _spread(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -135,7 +135,7 @@ def train_toxicity_model(labelled: DataFrame, training_texts: int = TRAINING_TEX
 
     def worded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words = [sorted(set(words_of(t.as_py()).split())) for t in batch.column(0)]
+            words = [sorted(words_of(t.as_py())) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column(1)], names=["words", "toxic"])
 
     sample = known.filter(chosen).mapInArrow(worded, "words array<string>, toxic int").toPandas()
@@ -170,7 +170,7 @@ def _fit(sample: pd.DataFrame) -> ToxicityModel:
         np.array([outside[w] for w in words], float) * ratio * CLEAN_WEIGHT,
     )
     model = ToxicityModel((base @ (half @ w[:-1])).astype(np.float32), float(w[-1]), 1.0, 0.0)
-    decisions = np.array([model.decision(" ".join(words)) for words in sample["words"]])
+    decisions = np.array(model.decisions(map(set, sample["words"]), {}))
     return ToxicityModel(model.table, model.offset, *_calibrated(decisions, toxic))
 
 
@@ -191,8 +191,16 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text_column: str
     rows = documents.select(*keep, F.col(text_column).alias("_text"))
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict[str, float] = {}
         for batch in batches:
-            scores = pa.array([model.score(t.as_py()) for t in batch.column(len(keep))], pa.float64())
+            texts = batch.column(len(keep))
+            decisions: list[float] = []
+            for start in range(0, len(texts), TEXTS_TOGETHER):
+                part = texts.slice(start, TEXTS_TOGETHER)
+                decisions += model.decisions((words_of(t.as_py()) for t in part), known)
+                if len(known) > _REMEMBERED:
+                    known.clear()
+            scores = pa.array(model.scores(decisions), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], scores], names=[*keep, "score"])
 
     return rows.mapInArrow(scored, rows.drop("_text").withColumn("score", F.lit(0.0)).schema)
