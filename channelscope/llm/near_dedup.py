@@ -32,6 +32,7 @@ BITS = 64
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
+POINTS_PER_TASK = 20_000
 _SLICE = 1 << 15
 
 
@@ -118,6 +119,8 @@ def near_links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
+    # Each value becomes many rows, so a small table is dealt out first.
+    points = points.repartition(1 + points.count() // POINTS_PER_TASK)
     emitted = _emitted(points, _sieve(max_distance))
     met = stored(
         emitted.groupBy("key")
@@ -129,6 +132,7 @@ def near_links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
     crowd = stored(
         emitted.join(met.filter("n > 2").select("key"), "key", "left_semi").select("simhash").distinct(), "crowd"
     )
+    crowd = crowd.repartition(1 + crowd.count() // (POINTS_PER_TASK // 10))
     full = [(-1, flip) for flip in ball(list(range(BITS)), max_distance // 2)]
     # No more values than one ball holds can emit the same one, so these windows are bounded.
     same = Window.partitionBy("key")
