@@ -5,8 +5,9 @@ pairs of neighbours do whose first is a left and whose second a right symbol.
 Names and sides are functions of the symbols themselves, so every task gives
 equal passages the same symbols without asking the others, except near their
 ends, where at most 1, 2 and 4 words are lost in three rounds.  The middle of
-two equal windows of words therefore holds the same symbols, and the smallest
-of them is the window's anchor.
+two equal windows of words therefore holds the same symbols.  Each stands for
+the words from its start to where the window may end, and the smallest such
+name is the window's anchor.
 
 An anchor seen once proves its windows unique.  Only windows with a shared
 anchor are compared, by a 128-bit hash of all their words.  Inside a run the
@@ -60,6 +61,15 @@ def word_numbers(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), np.uint64)
 
 
+def _window_hash(numbers: np.ndarray, starts: np.ndarray, window: int, base: np.uint64) -> np.ndarray:
+    """Hash of the windows of words at the given starts, from running sums."""
+    powers = np.full(len(numbers) + 1, base, np.uint64).cumprod()
+    terms = _mixed(numbers, int(base) & 255) * powers[:-1]
+    sums = np.append(np.uint64(0), terms.cumsum(dtype=np.uint64))
+    inverse = np.full(len(numbers) + 1, pow(int(base), -1, 2**64), np.uint64).cumprod()
+    return _mixed((sums[starts + window] - sums[starts]) * inverse[starts], 3)
+
+
 def window_anchors(numbers: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """The anchor of every window of words, and the anchors once for each place they stand at."""
     size = len(numbers)
@@ -82,8 +92,11 @@ def window_anchors(numbers: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.
         names = names.copy()
         names[pair] = _mixed(names[pair] * np.uint64(3) + _mixed(names[pair + 1], 99), level)
         names, starts = names[~second], starts[~second]
+    # A common word says little, so a symbol is named by as many words from its start as every window around it has.
+    context = _MARGIN + _LONGEST
+    starts = starts[starts <= size - context]
     at = np.full(size, _NONE)
-    at[starts] = np.clip(names, 1, _NONE - np.uint64(1))
+    at[starts] = np.clip(_window_hash(numbers, starts, context, _BASES[0]), 1, _NONE - np.uint64(1))
     at, width = at[_MARGIN : size - _MARGIN - _LONGEST + 1], window - 2 * _MARGIN - _LONGEST + 1
     anchors = _sliding(at, width, np.minimum)
     # A symbol is an anchor if the largest choice of all windows around it is no smaller than itself.
@@ -96,18 +109,6 @@ def window_anchors(numbers: np.ndarray, window: int = WINDOW_WORDS) -> tuple[np.
     return anchors, places
 
 
-def window_hashes(numbers: np.ndarray, starts: np.ndarray, window: int = WINDOW_WORDS) -> list[np.ndarray]:
-    """Two independent 64-bit hashes of the windows of words at the given starts."""
-    found = []
-    for base in _BASES:
-        powers = np.full(len(numbers) + 1, base, np.uint64).cumprod()
-        terms = _mixed(numbers, int(base) & 255) * powers[:-1]
-        sums = np.append(np.uint64(0), terms.cumsum(dtype=np.uint64))
-        inverse = np.full(len(numbers) + 1, pow(int(base), -1, 2**64), np.uint64).cumprod()
-        found.append((sums[starts + window] - sums[starts]) * inverse[starts])
-    return found
-
-
 def _of_rows(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]], names: list[str]) -> pa.RecordBatch:
     """One batch of what was found in each row, as 64-bit integers, with the row's first two columns."""
     rows = pa.array(np.repeat(np.arange(len(found)), [len(f[0]) for f in found]))
@@ -117,7 +118,7 @@ def _of_rows(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]], names:
 
 
 def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """``doc_id``, ``key`` and ``starts``: where windows start whose words also start elsewhere.
+    """``doc_id``, ``key``, ``starts`` and ``single``: windows with a shared anchor, and those that are unique after all.
 
     ``texts`` has ``doc_id``, ``key`` and ``text``.
     """
@@ -154,12 +155,29 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 numbers = word_numbers(split_words(text.as_py()))
                 known = anchors.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 starts = np.nonzero(np.isin(window_anchors(numbers, window)[0], known))[0]
-                found.append((starts, *window_hashes(numbers, starts, window)))
-            yield _of_rows(batch, found, ["start", "h1", "h2"])
-
-    windows = stored(candidates.mapInArrow(hashed, f"doc_id {id_type}, key long, start long, h1 long, h2 long"), "windows")
-    repeated = stored(windows.groupBy("h1", "h2").count().filter("count > 1").select("h1", "h2"), "repeated-windows")
-    return windows.join(repeated, ["h1", "h2"]).groupBy("doc_id", "key").agg(F.collect_set("start").alias("starts"))
+                found.append((starts, *(_window_hash(numbers, starts, window, base) for base in _BASES)))
+            lists = [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in range(3)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=["doc_id", "key", "starts", "h1", "h2"])
+
+    windows = stored(
+        candidates.mapInArrow(
+            hashed, f"doc_id {id_type}, key long, starts array<long>, h1 array<long>, h2 array<long>"
+        ),
+        "windows",
+    )
+    # Copies meet within each task first.  What is left alone says where it stands; few windows are.
+    single = (
+        windows.select("doc_id", "key", F.explode(F.arrays_zip("starts", "h1", "h2")).alias("w"))
+        .groupBy("w.h1", "w.h2")
+        .agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(a) for c, a in (("doc_id", "_id"), ("key", "_other"), ("w.starts", "start"))])
+        .filter("n = 1")
+        .groupBy("_id", "_other")
+        .agg(F.collect_list("start").alias("single"))
+    )
+    # Rows that share id and text have the same windows.
+    once = windows.groupBy("doc_id", "key").agg(F.first("starts").alias("starts"))
+    same = once["doc_id"].eqNullSafe(F.col("_id")) & (once["key"] == F.col("_other"))
+    return once.join(single, same, "left").select("doc_id", "key", "starts", "single")
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
@@ -180,11 +198,13 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, removed, kept = [], [], []
-            for text, starts in zip(batch.column(1), batch.column(2)):
+            for text, starts, single in zip(*batch.columns[1:]):
                 words = split_words(text.as_py())
                 edges = np.zeros(len(words) + 1, np.int64)
                 if starts.is_valid:
                     first = starts.values.to_numpy(zero_copy_only=False)
+                    if single.is_valid:
+                        first = np.setdiff1d(first, single.values.to_numpy(zero_copy_only=False))
                     np.add.at(edges, first, 1)
                     np.add.at(edges, first + window, -1)
                 gone = np.cumsum(edges[:-1]) > 0
@@ -198,6 +218,6 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
                 names=["doc_id", "n_words", "n_removed", "kept_text", "kept_sha256"],
             )
 
-    return joined.select("doc_id", "text", "starts").mapInArrow(
+    return joined.select("doc_id", "text", "starts", "single").mapInArrow(
         cleaned, f"doc_id {id_type}, n_words long, n_removed long, kept_text string, kept_sha256 string"
     )

@@ -22,12 +22,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1 << 16
-LANDMARKS = 400
-TRAINING_WORDS = 30_000
+BUCKETS = 1 << 15
+LANDMARKS = 256
+TRAINING_WORDS = 20_000
 DECAY = 0.6
 #: Labelled texts used for training, about: a larger set is sampled by a hash of the text.
-TRAINING_TEXTS = 12_000
+TRAINING_TEXTS = 5_000
 #: Distances between the characters of a subsequence: neighbours, or one character in between.
 GAPS = [(a, b) for a in (1, 2) for b in (1, 2)]
 #: Weight of a use in a clean text against one in a toxic text, at equal numbers of texts.
@@ -99,8 +99,8 @@ def _spread(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _kernel(words: list[str], landmarks: np.ndarray) -> np.ndarray:
     """Kernel of each word with each landmark, whose subsequence weights are the columns of ``landmarks``."""
     values = np.zeros((len(words), landmarks.shape[1]), np.float32)
-    for start in range(0, len(words), 2000):
-        word, bucket, weight = _spread(words[start : start + 2000])
+    for start in range(0, len(words), 500):
+        word, bucket, weight = _spread(words[start : start + 500])
         present, first = np.unique(word, return_index=True)
         values[start + present] = np.add.reduceat(landmarks[bucket] * weight[:, None].astype(np.float32), first)
     return values
