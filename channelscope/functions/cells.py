@@ -11,22 +11,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Landed counters: ASCII digits only.
-DIGITS = r"^[0-9]+$"
+DIGITS = r"^[0-9]+\z"
 # Snapshot counters: a decimal number whose fraction, if any, is zero ("1234.0").
-WHOLE_DECIMAL = r"^[+-]?[0-9]+(\.0+)?$"
+WHOLE_DECIMAL = r"^[+-]?[0-9]+(\.0+)?\z"
 # Snapshot ratios and seconds: a plain or scientific decimal ("1.5", "2.0E-5").
-DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+INTEGER = r"^[+-]?[0-9]+\z"
 # Landed publish time: yyyy-MM-ddTHH:mm:ssZ.
-ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 # Snapshot publish time: yyyy-MM-dd HH:mm:ss followed by an +HH:MM / -HH:MM offset.
-OFFSET_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}$"
+OFFSET_INSTANT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}[+-][0-9]{2}:[0-9]{2}\z"
 
 # ISO 8601 duration with weeks, days, hours, minutes and (fractional) seconds.
 # Years and months have no fixed length and are rejected.
 ISO_DURATION = (
     r"^P(?:([0-9]+)W)?(?:([0-9]+)D)?"
-    r"(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?$"
+    r"(?:T(?:([0-9]+)H)?(?:([0-9]+)M)?(?:([0-9]+(?:\.[0-9]+)?)S)?)?\z"
 )
 # Seconds per unit, in the group order of ISO_DURATION: W, D, H, M, S.
 DURATION_UNIT_SECONDS = [604800, 86400, 3600, 60, 1]
@@ -70,7 +70,7 @@ def boolean_cell(c: Column | str) -> Column:
     two words, without loading collation-aware case mapping.
     """
     c = _col(c)
-    return F.when(c.rlike("^(?i:true)$"), F.lit(True)).when(c.rlike("^(?i:false)$"), F.lit(False))
+    return F.when(c.rlike(r"^(?i:true)\z"), F.lit(True)).when(c.rlike(r"^(?i:false)\z"), F.lit(False))
 
 
 def iso_published_at(c: Column | str) -> Column:
@@ -102,7 +102,7 @@ def iso_duration_seconds(c: Column | str) -> Column:
         part = F.coalesce(F.regexp_extract(c, ISO_DURATION, group).try_cast("double"), F.lit(0.0))
         term = part * F.lit(float(weight))
         seconds = term if seconds is None else seconds + term
-    return F.when(c.rlike(ISO_DURATION) & c.rlike(r"[WDHMS]$"), seconds)
+    return F.when(c.rlike(ISO_DURATION) & c.rlike(r"[WDHMS]\z"), seconds)
 
 
 def tags_count(tags: Column | str) -> Column:
@@ -126,9 +126,15 @@ def per_thousand(numerator: Column | str, views: Column | str) -> Column:
 
 
 # A quoted list element as Python writes it: single or double quotes, with
-# backslash escapes inside.
-_QUOTED = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*\""""
-_QUOTED_LIST = r"(?s)^\[(?:(?:" + _QUOTED + r")(?: *, *(?:" + _QUOTED + r"))*)?\]$"
+# valid backslash escapes inside; half a surrogate pair is no character.  The
+# repeats are possessive, so long lists and texts do not exhaust the stack.
+_HEX = "[0-9a-fA-F]"
+_ESCAPE = (
+    rf"\\(?:[^xuU]|x{_HEX}{{2}}|u(?![dD][89a-fA-F]){_HEX}{{4}}"
+    rf"|U(?!0000[dD][89a-fA-F])00(?:0{_HEX}|10){_HEX}{{4}})"
+)
+_QUOTED = rf"""'(?:[^'\\]|{_ESCAPE})*+'|"(?:[^"\\]|{_ESCAPE})*+\""""
+_QUOTED_LIST = r"(?s)^\[(?:(?:" + _QUOTED + r")(?: *, *(?:" + _QUOTED + r"))*+)?\]\z"
 # One escape sequence or a run of plain characters.
 _ESCAPE_PIECE = r"(?s)\\(?:x[0-9a-fA-F]{2}|u[0-9a-fA-F]{4}|U[0-9a-fA-F]{8}|.)|[^\\]+"
 # Single-letter escapes and the characters they stand for.

@@ -21,7 +21,7 @@ TOP_K = 3
 # Rank accuracy of approximate percentiles: relative rank error 1 / accuracy.
 PERCENTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
-DISTINCT_RSD = 0.01
+DISTINCT_SKETCH_BITS = 14
 
 
 def _mean_views() -> F.Column:
@@ -155,10 +155,13 @@ def channel_view_quantiles(clean: DataFrame, accuracy: int = PERCENTILE_ACCURACY
     )
 
 
-def distinct_videos_per_channel(snapshots: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct non-null video ids per channelTitle (HyperLogLog++ sketch)."""
+def distinct_videos_per_channel(snapshots: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
+    """Approximate distinct non-null video ids per channelTitle.
+
+    The sketch counts exactly up to 2**sketch_bits ids, so small channels carry no error.
+    """
     return snapshots.groupBy("channelTitle").agg(
-        F.approx_count_distinct("video_id", rsd).alias("n_videos_approx")
+        F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg("video_id", sketch_bits)), F.lit(0)).cast("long").alias("n_videos_approx")
     )
 
 

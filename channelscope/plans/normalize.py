@@ -63,7 +63,7 @@ def star_counts_per_run(clean: DataFrame) -> DataFrame:
 
     ``clean`` may be typed rows that are not yet deduplicated.  Each row
     contributes one candidate tuple per table (info only when
-    definition and caption are present); a single distinct over (run_id,
+    definition and caption are present; a run without any has an empty one); a single distinct over (run_id,
     table_name, tuple) followed by a count gives every table's size.  Keys do
     not change counts: each key stands for exactly one value.
     """
@@ -91,10 +91,9 @@ def star_counts_per_run(clean: DataFrame) -> DataFrame:
     )
     tuples = (
         clean.select("run_id", F.inline(candidates))
-        .where(F.col("tuple").isNotNull())
         .distinct()
     )
-    counts = tuples.groupBy("run_id", "table_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    counts = tuples.groupBy("run_id", "table_name").agg(F.count("tuple").alias("n_rows"))
     n_columns = F.create_map(*[x for name, n in STAR_COLUMN_COUNTS.items() for x in (F.lit(name), F.lit(n))])
     return counts.select("run_id", "table_name", "n_rows", n_columns[F.col("table_name")].alias("n_columns"))
 

@@ -31,15 +31,16 @@ def configure(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names for this session.
 
-    Taken from the SparkContext or ``spark.checkpoint.dir``.  Only when the
-    session names none is one set: ``_checkpoints`` under the session's
-    warehouse folder (``spark.sql.warehouse.dir``), which a cluster keeps on
-    shared storage.
+    Taken from the SparkContext or ``spark.checkpoint.dir``.  A local
+    session that names none gets ``_checkpoints`` under its warehouse folder
+    (``spark.sql.warehouse.dir``); on a cluster a missing setting is an error.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured:
+            if not spark.sparkContext.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
             warehouse = spark.conf.get("spark.sql.warehouse.dir")
             configured = f"{warehouse.rstrip('/')}/_checkpoints"
         spark.sparkContext.setCheckpointDir(configured)

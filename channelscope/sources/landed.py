@@ -31,14 +31,18 @@ def read_landed(spark: SparkSession, path: str, table: str, fmt: str = "parquet"
     """Read one landed table at ``path`` with its explicit schema.
 
     ``fmt`` is ``parquet`` or ``json`` (JSON lines).  Timestamps in JSON are
-    ISO 8601 text with an offset.
+    ISO 8601 text with an offset.  A declared column that Parquet data lacks and
+    a JSON line that cannot be read raise an error rather than turn into nulls.
     """
     schema = TABLE_SCHEMAS[table]
     reader = spark.read.schema(schema)
     if fmt == "parquet":
+        absent = set(schema.fieldNames()) - set(spark.read.parquet(path).columns)
+        if absent:
+            raise ValueError(f"{table} lacks the columns {sorted(absent)}")
         return reader.parquet(path)
     if fmt == "json":
-        return reader.option("mode", "PERMISSIVE").json(path)
+        return reader.option("mode", "FAILFAST").json(path)
     raise ValueError(f"unsupported landed format: {fmt}")
 
 
@@ -46,8 +50,16 @@ def bind_by_position(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Bind ``df``'s columns, in order, to the names and types of ``schema``.
 
     Column names in the data are ignored, as in a headerless CSV; a column
-    count that differs from the schema raises ``ValueError``.
+    count that differs from the schema raises ``ValueError``.  The run's own
+    columns are taken by name if present, since a layout partitioned by run
+    moves them to the end.
     """
+    own = [n for n in ("run_id", "captured_at") if n in df.columns and n in schema.fieldNames()]
+    fields = [f for f in schema.fieldNames() if f not in own]
+    cells = [c for c in df.columns if c not in own]
+    if len(cells) == len(fields) and own:
+        order = dict(zip(fields, cells)) | {n: n for n in own}
+        df = df.select(*[F.col(f"`{order[n]}`") for n in schema.fieldNames()])
     if len(df.columns) != len(schema.fields):
         raise ValueError(f"expected {len(schema.fields)} columns, found {len(df.columns)}")
     renamed = df.toDF(*schema.fieldNames())

@@ -94,7 +94,7 @@ class TableStore:
             version=version,
             run_id=run_id,
             captured_at=captured_at,
-            committed_at=now.replace(tzinfo=None),
+            committed_at=now,
             tables=counts,
             groups=sorted(groups) if groups is not None else None,
         )

@@ -76,6 +76,8 @@ def read_snapshot_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("enforceSchema", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
+        # Nothing but an unquoted empty cell is null.
+        .option("nullValue", "\x00")
         .csv(path)
     )
     return df.select("run_id", *schemas.SNAPSHOT_CELLS)
