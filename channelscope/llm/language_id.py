@@ -43,9 +43,11 @@ def trigram_buckets(text: str | None) -> np.ndarray:
 
 def codewords(languages: int) -> np.ndarray:
     """One row of +1/-1 per language: every way to split a few, well-spread splits of many."""
+    if languages < 2:
+        return np.ones((languages, 0))
     if languages <= 6:
-        splits = np.arange(1, 1 << max(languages - 1, 0))
-        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)]).reshape(languages, -1)
+        splits = np.arange(1, 1 << (languages - 1))
+        return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)])
     length = 16 * int(np.ceil(np.log2(languages)))
     drawn = [np.random.default_rng(seed).choice([-1, 1], (languages, length)) for seed in range(30)]
     return max(drawn, key=lambda c: np.max(np.where(np.eye(languages), -length, c @ c.T)) * -1)
