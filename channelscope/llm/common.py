@@ -33,7 +33,9 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
 
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
-    return F.translate(text, UPPER, UPPER.lower())
+    # Where every character is one byte, the much faster general function does the same.
+    plain = F.octet_length(text) == F.length(text)
+    return F.when(plain, F.lower(text)).otherwise(F.translate(text, UPPER, UPPER.lower()))
 
 
 def text_key(text: Column) -> Column:

@@ -39,7 +39,8 @@ def _numbered(distinct: DataFrame, order: list[str]) -> DataFrame:
 def _named_blocks(texts: DataFrame, block_characters: int, fingerprint: Fingerprint) -> DataFrame:
     """One row per block of each text: doc_id, key, position, blocks, text_sha256, name."""
     pieces = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{block_characters}}}"), F.lit(0))
-    cut = texts.withColumn("pieces", F.when(F.col("text") == "", F.array(F.lit(""))).otherwise(pieces))
+    whole = F.length("text") <= block_characters
+    cut = texts.withColumn("pieces", F.when(whole, F.array("text")).otherwise(pieces))
     attempt = 0
     while True:
         first, second = fingerprint(F.col("block"), attempt)
