@@ -74,3 +74,88 @@ def channel_subscriber_growth(channel_stats: DataFrame, channel_responses: DataF
         (F.col("views") - F.col("_previous_views")).alias("views_gained"),
         (F.col("totalVideos") - F.col("_previous_totalVideos")).alias("videos_added"),
     )
+
+
+METADATA = ("channelTitle", "title", "description", "tags")
+
+
+def video_metadata_history(snapshots: DataFrame) -> DataFrame:
+    """Versions of each video's channel name, title, description and tags.
+
+    A version lasts while consecutive runs with the video hold the same texts;
+    it is valid from its first run until the next version begins (null for the
+    last).  Where rows of one run differ, the least texts count, nulls last.
+    Runs first collapse to one row per video, so the window sorts at most one
+    row per run for each video.
+    """
+    nulls_last = [c for name in METADATA for c in (F.col(name).isNull().alias(f"no_{name}"), F.col(name))]
+    per_run = snapshots.groupBy("video_id", "captured_at", "run_id").agg(F.min(F.struct(*nulls_last)).alias("texts"))
+    order = Window.partitionBy("video_id").orderBy("captured_at", "run_id")
+    numbered = per_run.select(
+        "*",
+        F.lag("texts").over(order).alias("before"),
+        F.row_number().over(order).alias("nth"),
+        F.count(F.lit(1)).over(Window.partitionBy("video_id")).alias("runs"),
+    )
+    # Only the first run of each version goes on.
+    first = numbered.where((F.col("nth") == 1) | (F.col("texts") != F.col("before")))
+    next_nth = F.coalesce(F.lead("nth").over(order), F.col("runs") + 1)
+    return first.select(
+        "video_id",
+        F.row_number().over(order).alias("version"),
+        *[F.col(f"texts.{name}").alias(name) for name in METADATA],
+        F.col("captured_at").alias("valid_from"),
+        F.lead("captured_at").over(order).alias("valid_to"),
+        (next_nth - F.col("nth")).cast("long").alias("n_runs"),
+    )
+
+
+def peak_viewing_times(snapshots: DataFrame) -> DataFrame:
+    """Views gained per UTC weekday and hour, spread evenly between a video's captures.
+
+    Always 168 rows.  ``hours_covered`` is how much of that hour lies between
+    the first and the last capture.  Gains are summed per pair of captures
+    before they are spread, so the rows per hour grow with the runs, not with
+    the videos.
+    """
+    counts = (
+        snapshots.select("video_id", "captured_at", whole_number_cell("viewCount").alias("views"))
+        .where("views is not null")
+        .groupBy("video_id", "captured_at")
+        .agg(F.max("views").alias("views"))
+    )
+    order = Window.partitionBy("video_id").orderBy("captured_at")
+    gains = (
+        counts.select(
+            F.lag("captured_at").over(order).alias("since"),
+            F.col("captured_at").alias("until"),
+            (F.col("views") - F.lag("views").over(order)).alias("gain"),
+        )
+        .where("since is not null")
+        .groupBy("since", "until")
+        .agg(F.sum("gain").alias("gain"))
+    )
+    # The whole span has no gain; it measures how often each hour occurred.
+    span = snapshots.agg(F.min("captured_at").alias("since"), F.max("captured_at").alias("until"), F.lit(None).cast("long").alias("gain"))
+    hours = F.sequence(F.date_trunc("hour", "since"), F.date_trunc("hour", "until"), F.expr("interval 1 hour"))
+    spread = gains.union(span).select("*", F.explode(hours).alias("hour"))
+    hour_end = F.unix_micros("hour") + 3_600_000_000
+    inside = F.least(F.unix_micros("until"), hour_end) - F.greatest(F.unix_micros("since"), F.unix_micros("hour"))
+    length = F.unix_micros("until") - F.unix_micros("since")
+    found = spread.groupBy(F.weekday("hour").alias("day"), F.hour("hour").alias("view_hour")).agg(
+        F.sum(F.when(length > 0, F.col("gain") * (inside / length))).alias("gained"),
+        F.sum(F.when(F.col("gain").isNull(), inside / 3_600_000_000)).alias("covered"),
+    )
+    every = snapshots.sparkSession.range(168).select(
+        F.floor(F.col("id") / 24).cast("int").alias("day"), (F.col("id") % 24).cast("int").alias("view_hour")
+    )
+    names = F.array(*map(F.lit, ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")))
+    covered = F.coalesce("covered", F.lit(0.0))
+    gained = F.coalesce("gained", F.lit(0.0))
+    return every.join(found, ["day", "view_hour"], "left").select(
+        F.get(names, F.col("day")).alias("viewDayName"),
+        "view_hour",
+        gained.alias("views_gained"),
+        covered.alias("hours_covered"),
+        F.when(covered > 0, gained / covered).alias("views_per_hour"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from channelscope import schemas
 from channelscope.operators import channels as ch
 from channelscope.operators import cleaning as cl
+from channelscope.operators import content as co
 from channelscope.operators import history as hi
 from channelscope.operators import insights as ins
 from channelscope.operators import responses as rs
@@ -25,10 +26,12 @@ from channelscope.operators.features import enrich_column_map, item_feature
 from channelscope.operators.playlists import playlist_cap as cap_entries
 from channelscope.plans import enrich as en
 from channelscope.plans import normalize as nz
+from channelscope.plans import reconcile as rc
 from channelscope.session import checkpoint_root, configure, work_dir
 from channelscope.sources.landed import LandedTables
 from channelscope.sources.published import TableStore, write_per_run
 from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
+from channelscope.streaming.milestones import MilestoneTable, snapshot_stream
 from channelscope.streaming.refresh import ManifestRefresh, manifest_stream
 
 
@@ -444,9 +447,57 @@ def tag_performance(spark: SparkSession, root: str) -> DataFrame:
     return ins.tag_performance(_clean_newest(spark, root))
 
 
+def video_metadata_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each video's channel name, title, description and tags, and when each was current."""
+    return hi.video_metadata_history(_landed(spark, root).snapshots)
+
+
+def peak_viewing_times(spark: SparkSession, root: str) -> DataFrame:
+    """Views gained per UTC weekday and hour over the snapshot history."""
+    return hi.peak_viewing_times(_landed(spark, root).snapshots)
+
+
+def breakout_videos(spark: SparkSession, root: str) -> DataFrame:
+    """Views of each video in the newest run against its channel's uploads from around the same time."""
+    snapshots = _landed(spark, root).snapshots
+    return co.breakout_videos(cl.typed_latest_run(snapshots), co.latest_capture(snapshots))
+
+
+def engagement_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Which attributes of a video go with more views and engagement within a channel, in the newest run."""
+    snapshots = _landed(spark, root).snapshots
+    return co.engagement_drivers(cl.clean_latest_run(snapshots), co.latest_capture(snapshots))
+
+
+def content_types(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of videos about the same things in the newest run, with their views and engagement."""
+    return co.content_types(_clean_newest(spark, root))
+
+
 # ------------------------------------------------------------- composed jobs
 
 
+def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What each landed run lacks: playlist pages, and details of listed videos."""
+    return rc.landing_reconciliation(_landed(spark, root))
+
+
+def snapshot_csv_publish(spark: SparkSession, csv_path: str) -> DataFrame:
+    """Publish the six star tables of a plain snapshot CSV; return them joined into one wide table."""
+    configure(spark)
+    return st.star_rejoin(nz.publish_snapshot_csv(spark, csv_path, work_dir(spark, "published")))
+
+
+def streaming_view_milestones(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the snapshot rows, keeping when each video first had 1,000, 10,000 and more views."""
+    landed = _landed(spark, root)
+    base = work_dir(spark, "view_milestones")
+    table = MilestoneTable(spark, f"{base}/table")
+    stream = snapshot_stream(spark, landed.stream_path("video_snapshots"), landed.format_of("video_snapshots"))
+    table.follow(stream, f"{base}/stream_checkpoint")
+    return table.read()
+
+
 def enrich_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Every run's enriched snapshot, also written as snapshot CSV (one folder per run).
 

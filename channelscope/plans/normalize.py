@@ -58,6 +58,19 @@ def snapshot_csv_round_trip(
     return cells.select("run_id", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in schemas.SNAPSHOT_CELLS])
 
 
+def publish_snapshot_csv(spark: SparkSession, csv_path: str, store_root: str) -> dict[str, DataFrame]:
+    """Publish the six star tables of a plain snapshot CSV as one version and read them back.
+
+    ``csv_path`` is a file or folder with a header and the 19 snapshot cells,
+    without run columns.  Empty cells are null.
+    """
+    cells = read_snapshot_csv(spark, csv_path)
+    cells = cells.select("run_id", *[F.nullif(F.col(c), F.lit("")).alias(c) for c in schemas.SNAPSHOT_CELLS])
+    version = publish_clean_rows(spark, typed_snapshot(cells), store_root).version
+    store = TableStore(spark, store_root)
+    return {name: store.read(name, version) for name in schemas.STAR_TABLE_ORDER}
+
+
 def star_counts_per_run(clean: DataFrame) -> DataFrame:
     """Rows and columns of the six star tables of every run, in one pass.
 
