@@ -197,9 +197,9 @@ def failed_comment_fetches(comment_responses: DataFrame) -> DataFrame:
     )
 
 
-def first_comments(threads: DataFrame, n: int = 10) -> DataFrame:
-    """Cut each thread to its first ``n`` texts, order kept."""
-    return threads.withColumn("comments", F.slice("comments", 1, n))
+def first_comments(threads: DataFrame, n: int | None = None) -> DataFrame:
+    """Cut each thread to its first ``n`` texts, order kept; ``None`` keeps all."""
+    return threads if n is None else threads.withColumn("comments", F.slice("comments", 1, n))
 
 
 def comment_activity(threads: DataFrame) -> DataFrame:

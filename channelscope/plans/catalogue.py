@@ -23,6 +23,7 @@ from channelscope.operators import responses as rs
 from channelscope.operators import star as st
 from channelscope.functions import tags_text_to_array
 from channelscope.operators.features import enrich_column_map, item_feature
+from channelscope.operators.playlists import INTERVAL_LIMITS, NO_LIMITS
 from channelscope.operators.playlists import playlist_cap as cap_entries
 from channelscope.plans import enrich as en
 from channelscope.plans import normalize as nz
@@ -75,7 +76,7 @@ def comments_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def comments_first_n(spark: SparkSession, root: str) -> DataFrame:
     """Comment threads cut to their first ten texts."""
-    return rs.first_comments(rs.comment_threads(_landed(spark, root).comments))
+    return rs.first_comments(rs.comment_threads(_landed(spark, root).comments), INTERVAL_LIMITS.comments_per_video)
 
 
 def comment_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -134,31 +135,31 @@ def channel_stats_table(spark: SparkSession, root: str) -> DataFrame:
 
 def playlist_cap(spark: SparkSession, root: str) -> DataFrame:
     """Playlist entries kept by the five-entry / five-page limits."""
-    return cap_entries(rs.playlist_entries(_landed(spark, root).playlists))
+    return cap_entries(rs.playlist_entries(_landed(spark, root).playlists), INTERVAL_LIMITS)
 
 
 def comment_video_cap(spark: SparkSession, root: str) -> DataFrame:
     """The four videos per chosen playlist whose comments are fetched."""
-    return en.comment_slots(_landed(spark, root))
+    return en.comment_slots(_landed(spark, root), limits=INTERVAL_LIMITS)
 
 
 def channel_video_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Channel -> playlist -> capped ids -> video details."""
-    return en.channel_video_lookup(_landed(spark, root))
+    return en.channel_video_lookup(_landed(spark, root), limits=INTERVAL_LIMITS)
 
 
 def video_comments_table(spark: SparkSession, root: str) -> DataFrame:
     """Write per-run comments of the slotted videos (one folder per run) and read them back."""
     landed = _landed(spark, root)
     out = work_dir(spark, "video_comments")
-    comments = en.video_comments(landed)
+    comments = en.video_comments(landed, limits=INTERVAL_LIMITS)
     write_per_run(comments, out)
     return spark.read.parquet(out).select(*comments.columns)
 
 
 def channel_fetch_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per run and channel: video rows and videos with comments, plus a run total."""
-    return en.channel_fetch_counts(_landed(spark, root))
+    return en.channel_fetch_counts(_landed(spark, root), limits=INTERVAL_LIMITS)
 
 
 # ---------------------------------------------------------------- features
@@ -506,14 +507,14 @@ def enrich_snapshot(spark: SparkSession, root: str) -> DataFrame:
     scanned once.
     """
     checkpoint_root(spark)
-    snapshot = en.enrich_snapshot(_landed(spark, root)).checkpoint(eager=True)
+    snapshot = en.enrich_snapshot(_landed(spark, root), limits=INTERVAL_LIMITS).checkpoint(eager=True)
     write_snapshot_csv(snapshot, work_dir(spark, "snapshot_csv"))
     return snapshot
 
 
 def enrich_snapshot_uncapped(spark: SparkSession, root: str) -> DataFrame:
     """The enriched snapshot from every landed entry of the chosen playlists."""
-    return en.enrich_snapshot(_landed(spark, root), first_page_entries=None, max_pages=None)
+    return en.enrich_snapshot(_landed(spark, root), limits=NO_LIMITS)
 
 
 def _newest_manifest_run(manifests: DataFrame):
@@ -525,7 +526,7 @@ def batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     landed = _landed(spark, root)
     newest = _newest_manifest_run(landed.manifests)
     base = work_dir(spark, "batch_refresh")
-    refresh = ManifestRefresh(spark, landed, f"{base}/published", f"{base}/snapshot_csv")
+    refresh = ManifestRefresh(spark, landed, f"{base}/published", f"{base}/snapshot_csv", limits=INTERVAL_LIMITS)
     if newest is not None:
         paths = [r.path for r in landed.manifests.where(F.col("run_id") == newest.run_id).select("path").distinct().collect()]
         refresh.rebuild(newest.run_id, newest.captured_at, paths)
@@ -537,7 +538,7 @@ def _stream_refresh(spark: SparkSession, root: str, purpose: str, build=None) ->
     landed = _landed(spark, root)
     base = work_dir(spark, purpose)
     kwargs = {"build": build} if build is not None else {}
-    refresh = ManifestRefresh(spark, landed, f"{base}/published", f"{base}/snapshot_csv", **kwargs)
+    refresh = ManifestRefresh(spark, landed, f"{base}/published", f"{base}/snapshot_csv", limits=INTERVAL_LIMITS, **kwargs)
     stream = manifest_stream(spark, landed.stream_path("run_manifests"))
     refresh.run(stream, f"{base}/stream_checkpoint")
     return refresh

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from channelscope import schemas
 from channelscope.operators.cleaning import typed_snapshot
+from channelscope.operators.playlists import NO_LIMITS, FetchLimits
 from channelscope.plans.enrich import enrich_snapshot
 from channelscope.plans.normalize import snapshot_csv_round_trip
 from channelscope.operators.star import star_tables
@@ -59,8 +60,10 @@ class ManifestRefresh:
         store_root: str,
         csv_root: str,
         build: TableBuilder = star_tables,
+        limits: FetchLimits = NO_LIMITS,
     ):
         self.spark = spark
+        self.limits = limits
         self.landed = landed
         self.store = TableStore(spark, store_root).initialize()
         self.csv_root = csv_root
@@ -68,7 +71,7 @@ class ManifestRefresh:
 
     def typed_rows(self, run_id: str) -> DataFrame:
         """Enrich the run, pass it through the snapshot CSV and type and impute it."""
-        snapshot = enrich_snapshot(self.landed, run_id=run_id)
+        snapshot = enrich_snapshot(self.landed, run_id, self.limits)
         return typed_snapshot(snapshot_csv_round_trip(self.spark, snapshot, self.csv_root, run_id))
 
     def rebuild(self, run_id: str, captured_at, groups: list[str]) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from channelscope import schemas
 from channelscope.functions import whole_number_cell
-from channelscope.operators import cleaning, content, history
+from channelscope.operators import cleaning, content, history, playlists
 from channelscope.operators.star import star_rejoin, star_tables
 from channelscope.plans import catalogue
 from channelscope.sources.landed import LandedTables
@@ -168,3 +168,12 @@ def test_plain_csv_gives_the_same_tables(spark, root, snapshots, tmp_path):
     expected = star_rejoin(star_tables(cleaning.typed_snapshot(emptied)))
     found = catalogue.snapshot_csv_publish(spark, f"{tmp_path}/plain")
     assert found.exceptAll(expected).isEmpty() and expected.exceptAll(found).isEmpty() and not found.isEmpty()
+
+
+def test_limits_apply_only_when_asked_for(spark):
+    rows = [("run", "list", page, pos, f"{page}-{pos}") for page in range(7) for pos in range(8)]
+    entries = spark.createDataFrame(rows, "run_id string, playlistId string, page_no int, pos int, video_id string")
+    assert playlists.playlist_cap(entries).count() == playlists.comment_video_cap(entries).count() == 56
+    assert playlists.playlist_cap(entries, playlists.INTERVAL_LIMITS).count() == 5 + 4 * 8
+    slots = playlists.comment_video_cap(entries, 4).collect()
+    assert {(r.slot, r.video_id) for r in slots} == {(1, "0-0"), (2, "0-1"), (3, "0-2"), (4, "0-3")}
