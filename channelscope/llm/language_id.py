@@ -32,7 +32,7 @@ _LETTERS = np.array([c if chr(c).isalpha() else 32 for c in range(128)], np.uint
 
 def trigram_buckets(text: str | None) -> np.ndarray:
     """Hash bucket of each character trigram, word ends included; empty if there is no letter."""
-    if not text or not re.search(r"[^\W\d_]", text):
+    if not text or not any(c[0].isalpha() for c in re.finditer(r"[^\W\d_]", text)):
         return np.zeros(0, np.uint32)
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     plain = _LETTERS[np.minimum(codes, 127)]
