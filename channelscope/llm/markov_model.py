@@ -8,8 +8,10 @@ next one.  First passes over a sample find the states, passes over all training
 texts settle them.  A text's score is its exact likelihood by the scaled forward
 recursion over all its words.
 
-Counts of the next frequent words also travel to every task; words beyond those
-meet their counts in a join, so the vocabulary may outgrow any single machine.
+Every text is split into words once and stored as symbols of two bytes, which
+all passes read.  Counts of the next frequent words also travel to every task;
+words beyond those meet their counts in a join, so the vocabulary may outgrow
+any single machine.
 """
 
 from __future__ import annotations
@@ -21,13 +23,14 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelscope.llm.common import stored, text_key
 
 STATES = 8
-#: Words with emission probabilities of their own, and words whose counts every task knows.
+#: Words with emission probabilities of their own (numbered in 16 bits), and words whose counts every task knows.
 SYMBOLS = 1 << 15
 KNOWN_WORDS = 1 << 17
 #: Texts, about, in the sample that finds the states, and the passes over it and over everything.
@@ -129,23 +132,22 @@ def expected_counts(chain: Chain, pieces: list[np.ndarray]) -> tuple[np.ndarray,
     return beliefs[-1].sum(axis=0), moves, emits
 
 
-def _baum_welch(texts: DataFrame, chain: Chain, ids: dict[bytes, int], prior: np.ndarray) -> Chain:
-    """One pass over all ``texts``: sum what each partition expects and normalise."""
-    states, rest = len(chain.start), len(ids)
+def _sequences(column: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(symbols.as_buffer(), np.uint16) for symbols in column]
+
+
+def _baum_welch(texts: DataFrame, chain: Chain, prior: np.ndarray) -> Chain:
+    """One pass over the only column of ``texts``, their symbols: sum what each partition expects and normalise."""
+    states, rest = len(chain.start), len(prior) - 1
     names = [f"s{k}" for k in range(states)]
 
     def passed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         start, moves, emits = np.zeros(states), np.zeros((states, states)), np.zeros((rest + 1, states))
         for batch in batches:
-            for first in range(0, len(batch), 500):
-                pieces = []
-                for text in batch.column(0).slice(first, 500):
-                    words = tokens(text.as_py())
-                    symbols = np.fromiter(map(ids.get, words, repeat(rest)), np.int64, len(words))
-                    pieces += [symbols[i : i + PIECE_WORDS] for i in range(0, len(symbols), PIECE_WORDS)]
-                for part in range(0, len(pieces), 8000):
-                    s, m, e = expected_counts(chain, pieces[part : part + 8000])
-                    start, moves, emits = start + s, moves + m, emits + e
+            pieces = [s[i : i + PIECE_WORDS] for s in _sequences(batch.column(0)) for i in range(0, len(s), PIECE_WORDS)]
+            for part in range(0, len(pieces), 8000):
+                s, m, e = expected_counts(chain, pieces[part : part + 8000])
+                start, moves, emits = start + s, moves + m, emits + e
         # Rows below 0 hold the starts and the moves.
         table = np.vstack([start[None], moves, emits]).astype(np.float32)
         used = np.nonzero(table.any(axis=1))[0]
@@ -183,67 +185,94 @@ def score_texts(
         F.coalesce(F.col(training), F.lit(False)).alias("training"),
         F.col(text_column).alias("text"),
     )
-    taught = rows.filter("training").select("text")
-    counts = stored(count_words(taught), "word-counts")
+    counts = stored(count_words(rows.filter("training").select("text")), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
     known = {bytes(w): int(n) for w, n in zip(top["word"], top["n"])}
-    ids = {w: k for k, w in enumerate(dict.fromkeys([END, *list(known)[: SYMBOLS - 1]]))}
-    rest, in_symbols = len(ids), sum(known.get(w, 0) for w in ids)
-    prior = np.array([*(known.get(w, 0) + ADDED for w in ids), total - in_symbols + ADDED * (distinct - rest + 1)])
-    prior = np.maximum(prior, ADDED) / np.maximum(prior, ADDED).sum()
-    noise = np.random.default_rng(0).uniform(0.5, 1.5, (rest + 1, states))
-    emits = prior[:, None] * noise
-    chain = Chain(
-        np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0)
-    )
-    size = max(taught.count(), 1)
-    chosen = F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000)) < SAMPLE_TEXTS * 1_000_000 // size
-    sample = stored(taught.filter(chosen).repartition(8), "model-sample")
-    for texts, passes in ((sample, SAMPLE_PASSES), (taught, FULL_PASSES)):
-        for _ in range(passes if total else 0):
-            chain = _baum_welch(texts, chain, ids, prior)
-
+    places = {w: k for k, w in enumerate(dict.fromkeys([END, *known]))}
+    far, rest = len(places), min(len(places), SYMBOLS)
+    uses = np.array([*(known.get(w, 0) for w in places), 0])
+    in_symbols = int(uses[:rest].sum())
     base_size = total + ADDED * (distinct + 1)
     rest_size = max(total - in_symbols, 0) + ADDED * (max(distinct - rest, 0) + 1)
-    values = {w: float(np.log10(n + ADDED)) for w, n in known.items()}
+    worth_here = np.append(np.log10(uses[:-1] + ADDED), 0.0)
     id_type = rows.schema["doc_id"].dataType.simpleString()
-    fields = f"doc_id {id_type}, key long, training boolean, n_tokens long, n_known long, base double, score double, word binary, uses long"
+    fields = f"doc_id {id_type}, key long, training boolean, n_tokens long, n_known long, base double, inner double, symbols binary, word binary, uses long"
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row per text with what is known here, and one per text and word whose count is not."""
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A row per text with its symbols and what is known here, and one per text and word whose count is not."""
         for batch in batches:
             for first in range(0, len(batch), 500):
-                part, sequences, sums, others = batch.slice(first, 500), [], [], []
+                part, sums, others = batch.slice(first, 500), [], []
                 for row, text in enumerate(part.column(3)):
                     words = tokens(text.as_py())
-                    symbols = np.fromiter(map(ids.get, words, repeat(rest)), np.int64, len(words))
-                    worth = np.fromiter(map(values.get, words, repeat(np.nan)), float, len(words))
-                    here, outside = ~np.isnan(worth), symbols == rest
-                    sequences.append(symbols)
-                    found = int(here.sum())
-                    inner = worth[here & outside]
-                    sums.append((len(words), found, worth[here].sum() - found * np.log10(base_size), inner.sum() - len(inner) * np.log10(rest_size)))
-                    others += [(row, w, n) for w, n in Counter(words[i] for i in np.nonzero(~here)[0].tolist()).items()]
-                n, found, base, inner = (np.array(c) for c in zip(*sums))
-                main = [pa.array(n), pa.array(found), pa.array(base), pa.array(inner + log_likelihoods(chain, sequences))]
+                    at = np.fromiter(map(places.get, words, repeat(far)), np.int64, len(words))
+                    worth, outside = worth_here[at], at >= rest
+                    here = len(at)
+                    if outside.any():
+                        away = np.nonzero(at == far)[0].tolist()
+                        here -= len(away)
+                        others += [(row, w, n) for w, n in Counter(words[i] for i in away).items()]
+                    inner = int(outside.sum()) - len(at) + here
+                    sums.append(
+                        (
+                            len(words),
+                            int(np.count_nonzero(uses[at])),
+                            worth.sum() - here * np.log10(base_size),
+                            worth[outside].sum() - inner * np.log10(rest_size),
+                            np.minimum(at, rest).astype(np.uint16).tobytes(),
+                        )
+                    )
+                kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.binary())
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:3], *main, pa.nulls(len(part), pa.binary()), pa.nulls(len(part), pa.int64())],
+                    [
+                        *part.columns[:3],
+                        *(pa.array(c, k) for c, k in zip(zip(*sums), kinds)),
+                        pa.nulls(len(part), pa.binary()),
+                        pa.nulls(len(part), pa.int64()),
+                    ],
                     schema=out_schema(batch),
                 )
                 if others:
-                    at, words, uses = zip(*others)
-                    none = [pa.nulls(len(at), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+                    row, words, times = zip(*others)
                     yield pa.RecordBatch.from_arrays(
-                        [*(c.take(pa.array(at)) for c in part.columns[:3]), *none, pa.array(words, pa.binary()), pa.array(uses, pa.int64())],
+                        [
+                            *(c.take(pa.array(row)) for c in part.columns[:3]),
+                            *(pa.nulls(len(row), k) for k in kinds),
+                            pa.array(words, pa.binary()),
+                            pa.array(times, pa.int64()),
+                        ],
                         schema=out_schema(batch),
                     )
 
     def out_schema(batch: pa.RecordBatch) -> pa.Schema:
-        kinds = [("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64()), ("word", pa.binary()), ("uses", pa.int64())]
-        return pa.schema([*list(batch.schema)[:3], *(pa.field(*k) for k in kinds)])
+        kinds = {"n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "inner": pa.float64()}
+        kinds |= {"symbols": pa.binary(), "word": pa.binary(), "uses": pa.int64()}
+        return pa.schema([*list(batch.schema)[:3], *(pa.field(*k) for k in kinds.items())])
+
+    parts = stored(rows.mapInArrow(encoded, fields), "encoded-texts")
+    whole = parts.filter("word is null").drop("word", "uses")
+
+    prior = np.array([*(uses[:rest] + ADDED), total - in_symbols + ADDED * (distinct - rest + 1)])
+    prior = np.maximum(prior, ADDED) / np.maximum(prior, ADDED).sum()
+    emits = prior[:, None] * np.random.default_rng(0).uniform(0.5, 1.5, (rest + 1, states))
+    chain = Chain(
+        np.full(states, 1 / states), np.full((states, states), 0.1 / states) + 0.9 * np.eye(states), emits / emits.sum(axis=0)
+    )
+    taught = whole.filter("training")
+    chosen = F.pmod("key", F.lit(1_000_000)) < SAMPLE_TEXTS * 1_000_000 // max(taught.count(), 1)
+    sample = stored(taught.filter(chosen).select("symbols").repartition(8), "model-sample")
+    for texts, passes in ((sample, SAMPLE_PASSES), (taught.select("symbols"), FULL_PASSES)):
+        for _ in range(passes if total else 0):
+            chain = _baum_welch(texts, chain, prior)
+
+    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            likely = pa.array(log_likelihoods(chain, _sequences(batch.column("symbols"))))
+            score = pc.add(batch.column("inner"), likely)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], score], names=[*batch.schema.names[:6], "score"])
 
-    parts = stored(rows.mapInArrow(scored, fields), "partial-scores")
+    whole = whole.mapInArrow(scored, whole.drop("inner", "symbols").withColumn("score", F.lit(0.0)).schema)
     worth = F.log10(F.coalesce("n", F.lit(0)) + F.lit(ADDED))
     others = (
         parts.filter("word is not null")
@@ -257,7 +286,6 @@ def score_texts(
         )
     )
     # Rows that share id and text have summed up each other's words.
-    whole = parts.filter("word is null")
     copies = Window.partitionBy("doc_id", "key")
     whole = whole.withColumn("copies", F.count(F.lit(1)).over(copies))
     return whole.join(others, whole["doc_id"].eqNullSafe(F.col("_id")) & (whole["key"] == F.col("_other")), "left").select(
