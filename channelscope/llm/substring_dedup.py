@@ -156,28 +156,32 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 known = anchors.values.to_numpy(zero_copy_only=False).view(np.uint64)
                 starts = np.nonzero(np.isin(window_anchors(numbers, window)[0], known))[0]
                 found.append((starts, *(_window_hash(numbers, starts, window, base) for base in _BASES)))
-            lists = [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in range(3)]
+            lists = [pa.array([f[0].astype(np.int32) for f in found], pa.list_(pa.int32()))]
+            lists += [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=["doc_id", "key", "starts", "h1", "h2"])
 
     windows = stored(
         candidates.mapInArrow(
-            hashed, f"doc_id {id_type}, key long, starts array<long>, h1 array<long>, h2 array<long>"
-        ),
+            hashed, f"doc_id {id_type}, key long, starts array<int>, h1 array<long>, h2 array<long>"
+        ).withColumn("row", F.monotonically_increasing_id()),
         "windows",
     )
     # Copies meet within each task first.  What is left alone says where it stands; few windows are.
     single = (
-        windows.select("doc_id", "key", F.explode(F.arrays_zip("starts", "h1", "h2")).alias("w"))
+        windows.select("row", F.explode(F.arrays_zip("starts", "h1", "h2")).alias("w"))
         .groupBy("w.h1", "w.h2")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.min(c).alias(a) for c, a in (("doc_id", "_id"), ("key", "_other"), ("w.starts", "start"))])
+        .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("at_row"), F.min("w.starts").alias("start"))
         .filter("n = 1")
-        .groupBy("_id", "_other")
+        .groupBy("at_row")
         .agg(F.collect_list("start").alias("single"))
     )
-    # Rows that share id and text have the same windows.
-    once = windows.groupBy("doc_id", "key").agg(F.first("starts").alias("starts"))
-    same = once["doc_id"].eqNullSafe(F.col("_id")) & (once["key"] == F.col("_other"))
-    return once.join(single, same, "left").select("doc_id", "key", "starts", "single")
+    # Rows that share id and text have the same windows, none of them single.
+    return (
+        windows.select("doc_id", "key", "starts", "row")
+        .join(single, F.col("row") == F.col("at_row"), "left")
+        .groupBy("doc_id", "key")
+        .agg(F.first("starts").alias("starts"), F.first("single").alias("single"))
+    )
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
