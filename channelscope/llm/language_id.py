@@ -93,7 +93,7 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PE
         for lang, total in totals.items():
             used = np.nonzero(total)[0]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(used)), pa.array(used), pa.array(total[used])], names=["lang", "bucket", "n"]
+                [pa.array([lang] * len(used), pa.string()), pa.array(used), pa.array(total[used])], names=["lang", "bucket", "n"]
             )
 
     # At most one row per language and bucket comes to the driver.
