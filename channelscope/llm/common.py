@@ -41,3 +41,17 @@ def ascii_lower(text: Column) -> Column:
 def text_key(text: Column) -> Column:
     """Tells rows apart that share an id but not their text."""
     return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
+def packed(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Whole rows in ``row`` beside their ``id`` and ``key``, so that no column name can clash."""
+    return documents.select(
+        F.struct(*[documents[f"`{name}`"] for name in documents.columns]).alias("row"),
+        documents[id_column].alias("id"),
+        text_key(documents[text_column]).alias("key"),
+    )
+
+
+def same_text(rows: DataFrame, found: DataFrame) -> Column:
+    """Joins :func:`packed` rows to the ids and keys in ``_id`` and ``_other``."""
+    return rows["id"].eqNullSafe(found["_id"]) & (rows["key"] == found["_other"])

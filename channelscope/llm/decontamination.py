@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.llm.common import stored, text_key
+from channelscope.llm.common import packed, same_text, stored, text_key
 
 WINDOW_WORDS = 5
 LEAST_COVERAGE = 0.8
@@ -148,6 +148,5 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
     leaks = benchmark_leaks(documents, benchmark)
     found = stored(leaks.select(F.col("doc_id").alias("_id"), F.col("key").alias("_other")).distinct(), "contaminated")
-    marked = documents.withColumn("_key", text_key(F.col("text")))
-    same = marked["doc_id"].eqNullSafe(found["_id"]) & (marked["_key"] == found["_other"])
-    return marked.join(found, same, "left_anti").drop("_key")
+    rows = packed(documents)
+    return rows.join(found, same_text(rows, found), "left_anti").select("row.*")

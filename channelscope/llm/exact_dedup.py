@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.llm.common import ascii_lower, stored, text_key
+from channelscope.llm.common import ascii_lower, packed, same_text, stored, text_key
 
 BLOCK_CHARACTERS = 8192
 
@@ -149,10 +149,7 @@ def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
     If several rows share that id and the exact text, any one of them stays.
     """
     groups = stored(exact_groups(documents, id_column, text_column), "exact-groups")
-    marked = documents.withColumn("_key", text_key(F.col(text_column)))
-
-    def same(keys: DataFrame) -> Column:
-        return marked[id_column].eqNullSafe(keys["_id"]) & (marked["_key"] == keys["_other"])
+    marked = packed(documents, id_column, text_column)
 
     def keys(rows: DataFrame) -> DataFrame:
         return rows.select(F.col("doc_id").alias("_id"), F.col("key").alias("_other"))
@@ -160,10 +157,10 @@ def drop_exact_copies(documents: DataFrame, id_column: str = "doc_id", text_colu
     dropped = keys(groups.filter(~F.col("kept"))).distinct()
     kept_copies = groups.filter(F.col("kept") & (F.col("group_size") > 1))
     repeated = keys(kept_copies.groupBy("doc_id", "key").count().filter("count > 1"))
-    stay = marked.join(dropped, same(dropped), "left_anti")
+    stay = marked.join(dropped, same_text(marked, dropped), "left_anti")
     # Rows that land twice are rare; only they pay for a shuffle of whole rows.
     if repeated.isEmpty():
-        return stay.drop("_key")
-    once = stay.join(repeated, same(repeated), "left_anti")
-    again = stay.join(repeated, same(repeated), "left_semi").dropDuplicates([id_column, "_key"])
-    return once.unionByName(again).drop("_key")
+        return stay.select("row.*")
+    once = stay.join(repeated, same_text(stay, repeated), "left_anti")
+    again = stay.join(repeated, same_text(stay, repeated), "left_semi").dropDuplicates(["id", "key"])
+    return once.unionByName(again).select("row.*")

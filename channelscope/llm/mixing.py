@@ -176,9 +176,12 @@ def mix_report(documents: DataFrame, seed: int = 1, **options) -> DataFrame:
 
 
 def mix(documents: DataFrame, seed: int = 1) -> DataFrame:
-    """The mixed corpus: each document as often as the mix takes it, numbered in ``copy`` from 1."""
+    """The mixed corpus: each document as often as the mix takes it, numbered in ``copy`` from 1.
+
+    A column of that name in ``documents`` gives way to it.
+    """
     plan, _ = sampling_plan(documents, seed=seed)
-    names = documents.columns
+    names = [name for name in documents.columns if name != "copy"]
     packed = documents.select(
         F.struct(*[documents[n] for n in names]).alias("row"),
         F.col("doc_id").alias("_id"),

@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from channelscope.llm.common import stored, text_key
+from channelscope.llm.common import packed, same_text, stored, text_key
 from channelscope.llm.components import connected_components
 
 BITS = 64
@@ -187,6 +187,5 @@ def drop_near_copies(documents: DataFrame, id_column: str = "doc_id", text_colum
         .distinct(),
         "near-copies",
     )
-    marked = documents.withColumn("_key", text_key(F.col(text_column)))
-    same = marked[id_column].eqNullSafe(dropped["_id"]) & (marked["_key"] == dropped["_other"])
-    return marked.join(dropped, same, "left_anti").drop("_key")
+    rows = packed(documents, id_column, text_column)
+    return rows.join(dropped, same_text(rows, dropped), "left_anti").select("row.*")

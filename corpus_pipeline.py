@@ -12,19 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from channelscope.llm import decontamination, exact_dedup, language_id, mixing, near_dedup
-from channelscope.llm.common import read_table, stored, text_key
+from channelscope.llm.common import packed, read_table, same_text, stored, text_key
 
 
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language can be told; texts without letters go."""
     model = language_id.train_language_model(docs)
-    rows = docs.withColumn("_key", text_key(docs["text"]))
-    found = language_id.identify_languages(rows, model, keep=("doc_id", "_key"))
+    keyed = docs.select(docs["doc_id"].alias("_id"), text_key(docs["text"]).alias("_other"), "text")
+    found = language_id.identify_languages(keyed, model, keep=("_id", "_other"))
     rejected = stored(
-        found.filter(found["lang_pred"] == language_id.UNDETERMINED).select("doc_id", "_key").distinct(), "no-language"
-    ).withColumnsRenamed({"doc_id": "_id", "_key": "_other"})
-    same = rows["doc_id"].eqNullSafe(rejected["_id"]) & (rows["_key"] == rejected["_other"])
-    return rows.join(rejected, same, "left_anti").select(*docs.columns)
+        found.filter(found["lang_pred"] == language_id.UNDETERMINED).select("_id", "_other").distinct(), "no-language"
+    )
+    rows = packed(docs)
+    return rows.join(rejected, same_text(rows, rejected), "left_anti").select("row.*")
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from channelscope.llm import (
     decontamination,
     exact_dedup,
@@ -170,3 +171,20 @@ def test_empty_tables(nothing):
     assert mixing.mix_report(nothing).isEmpty()
     assert markov_model.score_texts(nothing.withColumn("taught", F.lit(True)), "taught").isEmpty()
     assert language_id.identify_languages(nothing, language_id.train_language_model(nothing.withColumn("lang", F.lit("a")))).isEmpty()
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    extra = ["_key", "_id", "_other", "key", "id", "row", "copy", "lang"]
+    rows = [(i, t, "a", *(f"{c}{i}" for c in extra)) for i, t in enumerate(["one text here", "ONE text here", "12 !", None, LONG, LONG + " end"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{c} string" for c in extra))
+    bench = spark.createDataFrame([(1, LONG)], "item_id long, text string")
+    kept = {
+        "exact": (exact_dedup.drop_exact_copies(docs), [1, 2, 3, 4, 5]),
+        "near": (near_dedup.drop_near_copies(docs), [0, 2, 3, 4]),
+        "benchmark": (decontamination.drop_contaminated(docs, bench), [0, 1, 2, 3]),
+        "language": (corpus_pipeline.known_language(spark, docs, ""), [0, 1, 4, 5]),
+    }
+    for frame, ids in kept.values():
+        assert frame.columns == docs.columns
+        assert sorted(tuple(r) for r in frame.collect()) == [rows[i] for i in ids]
+    assert set(mixing.mix(docs).columns) == set(docs.columns)
