@@ -82,7 +82,8 @@ def train_language_model(labelled: DataFrame, texts_per_language: int = TEXTS_PE
     known = labelled.select("lang", "text").filter("lang is not null and text is not null")
     sizes = known.groupBy("lang").count().withColumnRenamed("lang", "_lang")
     share = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) * F.col("count") < texts_per_language * 1_000_000
-    sample = known.join(sizes, F.col("lang") == F.col("_lang")).filter(share).select("lang", "text")
+    # One short row per language, while the model below holds thousands of numbers for each; texts are not shuffled.
+    sample = known.join(F.broadcast(sizes), F.col("lang") == F.col("_lang")).filter(share).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
