@@ -7,6 +7,11 @@ and a document share windows on one diagonal (the same shift between their
 positions), the values in the placeholders must correspond: one value of the
 item always stands for one value of the document.  A document holds an item if
 such diagonals cover at least 0.8 of the item's windows.
+
+A capital at the start of a sentence does not tell a name from a common word,
+and a copy in other case shows no names at all.  Templates therefore come in
+three forms: names inside sentences are placeholders, every capitalised word is
+one, or none is.  A window counts as covered if it matches in any form.
 """
 
 from __future__ import annotations
@@ -36,7 +41,7 @@ NAME, NUMBER, MEASURE = 1, 2, 3
 
 
 def _template(text: Column) -> Column:
-    """``raw`` tokens of a text and ``symbols`` for them: the placeholder's type or a hash of the word.
+    """``raw`` tokens of a text and, for each form, ``symbols`` for them: the placeholder's type or a hash of the word.
 
     The value is wrapped in an array of one, so that lambdas can take it as an argument.
     """
@@ -50,29 +55,60 @@ def _template(text: Column) -> Column:
             .otherwise(F.xxhash64(F.lower(token)))
         )
 
+    def forms(t: Column) -> Column:
+        def capitalised(symbol: Column, at: Column) -> Column:
+            first = F.left(F.get(t["raw"], at), F.lit(1))
+            return F.when(first != F.lower(first), F.lit(NAME)).otherwise(symbol)
+
+        def literal(symbol: Column, at: Column) -> Column:
+            return F.when(symbol == NAME, F.xxhash64(F.lower(F.substr(F.get(t["raw"], at), F.lit(2))))).otherwise(symbol)
+
+        symbols = t["symbols"]
+        return F.struct(
+            t["raw"].alias("raw"), F.array(symbols, F.transform(symbols, capitalised), F.transform(symbols, literal)).alias("forms")
+        )
+
     tokens = F.array(F.regexp_extract_all(marked, F.lit(_TOKEN), F.lit(0)))
-    return F.transform(tokens, lambda t: F.struct(t.alias("raw"), F.transform(t, typed).alias("symbols")))
+    typed_tokens = F.transform(tokens, lambda t: F.struct(t.alias("raw"), F.transform(t, typed).alias("symbols")))
+    return F.transform(typed_tokens, forms)
+
+
+def _starts(tokens: Column) -> Column:
+    """Where the windows of a text begin; a text shorter than a window has one."""
+    last = F.greatest(F.size(tokens) - WINDOW_WORDS, F.lit(0))
+    return F.when(F.size(tokens) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+
+
+def _hash(symbols: Column, start: Column) -> Column:
+    return F.xxhash64(*[F.get(symbols, start + i) for i in range(WINDOW_WORDS)])
 
 
-def _windows(text: Column, with_slots: bool) -> Column:
-    """Each window of five template words that has a real word, with its place and, if asked for, its values."""
+def _hashes(text: Column) -> Column:
+    """Hashes of the windows of a text in all forms that differ."""
 
-    def placed(template: Column) -> Column:
+    def of_form(symbols: Column) -> Column:
+        return F.transform(_starts(symbols), lambda start: _hash(symbols, start))
+
+    # As a lambda's argument the template is computed once, not again for each window.
+    return F.flatten(F.flatten(F.transform(_template(text), lambda t: F.transform(F.array_distinct(t["forms"]), of_form))))
+
+
+def _windows(text: Column) -> Column:
+    """Each window that has a real word, in each form, with its place and the values of its placeholders."""
+
+    def of_form(symbols: Column, form: Column, raw: Column) -> Column:
         def window(start: Column) -> Column:
-            symbols = [F.get(template["symbols"], start + i) for i in range(WINDOW_WORDS)]
-            parts = [start.alias("at"), F.xxhash64(*symbols).alias("window")]
-            if with_slots:
-                value = [F.lower(F.get(template["raw"], start + i)) for i in range(WINDOW_WORDS)]
-                held = [F.when(s.between(NAME, MEASURE), v) for s, v in zip(symbols, value)]
-                parts.append(F.array(*held).alias("slots"))
-            worded = [~F.coalesce(s, F.lit(NAME)).between(NAME, MEASURE) for s in symbols]
+            inside = [F.get(symbols, start + i) for i in range(WINDOW_WORDS)]
+            value = [F.translate(F.lower(F.get(raw, start + i)), "\x01", "") for i in range(WINDOW_WORDS)]
+            held = [F.when(s.between(NAME, MEASURE), v) for s, v in zip(inside, value)]
+            worded = [~F.coalesce(s, F.lit(NAME)).between(NAME, MEASURE) for s in inside]
+            parts = [form.alias("form"), start.alias("at"), _hash(symbols, start).alias("window"), F.array(*held).alias("slots")]
             return F.when(F.greatest(*worded), F.struct(*parts))
 
-        last = F.greatest(F.size(template["raw"]) - WINDOW_WORDS, F.lit(0))
-        return F.when(F.size(template["raw"]) > 0, F.transform(F.sequence(F.lit(0), last), window))
+        return F.transform(_starts(raw), window)
 
-    # As a lambda's argument the template is computed once, not again for each window.
-    return F.filter(F.flatten(F.transform(_template(text), placed)), lambda w: w.isNotNull())
+    placed = F.transform(_template(text), lambda t: F.flatten(F.transform(t["forms"], lambda s, form: of_form(s, form, t["raw"]))))
+    return F.filter(F.flatten(placed), lambda w: w.isNotNull())
 
 
 def benchmark_leaks(
@@ -92,8 +128,8 @@ def benchmark_leaks(
     of fewer than five words is found where it is the whole document.
     """
     items = stored(
-        benchmark.select(F.col(item_column).alias("item_id"), F.explode(_windows(F.col("text"), True)).alias("w"))
-        .select("item_id", F.col("w.at").alias("item_at"), "w.window", F.col("w.slots").alias("item_slots"))
+        benchmark.select(F.col(item_column).alias("item_id"), F.explode(_windows(F.col("text"))).alias("w"))
+        .select("item_id", "w.form", F.col("w.at").alias("item_at"), "w.window", F.col("w.slots").alias("item_slots"))
         .distinct(),
         "benchmark-windows",
     )
@@ -105,7 +141,7 @@ def benchmark_leaks(
     )
     # Few documents share any window; only those are looked at again with their values.
     sharing = stored(
-        texts.select("doc_id", "key", F.explode(F.transform(_windows(F.col("text"), False), lambda w: w["window"])).alias("window"))
+        texts.select("doc_id", "key", F.explode(_hashes(F.col("text"))).alias("window"))
         .join(wanted, "window", "left_semi")
         .select(F.col("doc_id").alias("_id"), F.col("key").alias("_other"))
         .distinct(),
@@ -113,9 +149,9 @@ def benchmark_leaks(
     )
     again = texts.join(sharing, texts["doc_id"].eqNullSafe(sharing["_id"]) & (texts["key"] == sharing["_other"]), "left_semi")
     shared = (
-        again.select("doc_id", "key", F.explode(_windows(F.col("text"), True)).alias("w"))
+        again.select("doc_id", "key", F.explode(_windows(F.col("text"))).alias("w"))
         .select("doc_id", "key", "w.*")
-        .join(items, "window")
+        .join(items, ["form", "window"])
         .withColumn("shift", F.col("at") - F.col("item_at"))
     )
     slots = F.filter(
@@ -123,8 +159,8 @@ def benchmark_leaks(
         lambda z: z["a"].isNotNull(),
     )
     diagonals = (
-        shared.select("doc_id", "key", "item_id", "shift", "item_at", F.explode_outer(slots).alias("slot"))
-        .groupBy("doc_id", "key", "item_id", "shift")
+        shared.select("doc_id", "key", "item_id", "form", "shift", "item_at", F.explode_outer(slots).alias("slot"))
+        .groupBy("doc_id", "key", "item_id", "form", "shift")
         .agg(
             F.collect_set("item_at").alias("covered"),
             F.count_distinct("slot").alias("pairs"),
@@ -134,12 +170,17 @@ def benchmark_leaks(
         .filter(F.col("pairs") == F.col("values"))
     )
     sizes = items.groupBy(F.col("item_id").alias("_item")).agg(F.count_distinct("item_at").alias("windows"))
-    covered = F.size(F.array_distinct(F.flatten(F.collect_list("covered"))))
+
+    def places(covered: Column) -> Column:
+        return F.size(F.array_distinct(F.flatten(F.collect_list(covered))))
+
+    # Diagonals with changed values add nothing to a verbatim copy.
+    unchanged = places(F.when(F.col("changed") == 0, F.col("covered")))
     return (
         diagonals.groupBy("doc_id", "key", "item_id")
-        .agg(covered.alias("covered"), (F.max("changed") == 0).alias("verbatim"))
+        .agg(places(F.col("covered")).alias("covered"), unchanged.alias("unchanged"))
         .join(sizes, F.col("item_id").eqNullSafe(F.col("_item")))
-        .select("doc_id", "item_id", (F.col("covered") / F.col("windows")).alias("coverage"), "verbatim", "key")
+        .select("doc_id", "item_id", (F.col("covered") / F.col("windows")).alias("coverage"), (F.col("unchanged") == F.col("covered")).alias("verbatim"), "key")
         .filter(F.col("coverage") >= least_coverage)
     )
 

@@ -117,6 +117,23 @@ def test_other_values_in_a_benchmark_template_are_found(spark):
     assert found == {(0, 1): True, (1, 1): False}
 
 
+def test_benchmark_items_are_found_with_other_names_and_case(spark):
+    names = "Mary has 5 apples. Tom has 3 apples. How many apples do they have together?"
+    inside = "Once Tom buys apples and gives Anna some rope, how many apples does Tom have left?"
+    texts = [
+        names,
+        names.replace("Mary", "Anna").replace("Tom", "Bob").replace("5", "8"),
+        f"A riddle, {names.replace('Mary', 'Anna')}",
+        inside.lower(),
+        inside.upper(),
+        "Mary has 5 pears. Tom likes them. How many do they eat?",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    bench = spark.createDataFrame([(1, names), (2, inside)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.coverage, r.verbatim) for r in decontamination.benchmark_leaks(docs, bench).collect()}
+    assert found == {(0, 1): (1, True), (1, 1): (1, False), (2, 1): (1, False), (3, 2): (1, True), (4, 2): (1, True)}
+
+
 def test_personal_data(spark):
     # Made-up contact and card data.
     text = "é mail a@b.c_x@d.e 1.2.3.4 256.1.1.1 card 4111 1111 1111 1111 +1 (017) 555-7713 GB82 WEST 1234 5698 7654 32"
