@@ -18,6 +18,9 @@ from channelscope.llm.common import packed, read_table, same_text, stored, text_
 def known_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep documents whose language can be told; texts without letters go."""
     model = language_id.train_language_model(docs)
+    if not model.languages:
+        # Without a labelled text to learn from, any text with a letter may be in some language.
+        return docs.filter(docs["text"].rlike(r"\p{L}"))
     keyed = docs.select(docs["doc_id"].alias("_id"), text_key(docs["text"]).alias("_other"), "text")
     found = language_id.identify_languages(keyed, model, keep=("_id", "_other"))
     rejected = stored(

@@ -181,6 +181,12 @@ def test_likelihoods_sum_to_one():
     assert np.isclose((10 ** markov_model.log_likelihoods(chain, every)).sum(), 1)
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    rows = [(1, "plain words", None), (2, "12 !", None), (3, None, None), (4, "é", None), (5, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()) == [1, 4]
+
+
 def test_empty_tables(nothing):
     assert exact_dedup.exact_groups(nothing).isEmpty()
     assert near_dedup.near_groups(nothing).isEmpty()
