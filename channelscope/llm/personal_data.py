@@ -1,8 +1,9 @@
 """Personal data in text: patterns propose spans, checksums confirm them, context words adjust their score.
 
 The text is split at the matches of each kind, so the lengths of the pieces
-give the offsets and the piece before a match gives its context.  Everything is
-a column expression evaluated where the text is read; nothing is shuffled.
+give the offsets.  Context words may stand before or after a match, and one
+announces a whole list of numbers.  Everything is a column expression evaluated
+where the text is read; nothing is shuffled.
 
 Base kinds (email, ip, card, phone) are reported whenever pattern and checks
 agree.  Further kinds need the score: an IBAN is confirmed by its remainder of
@@ -18,8 +19,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Characters before a match in which context words are looked for.
+#: Characters before and after a match in which context words are looked for.
 CONTEXT_CHARACTERS = 40
+#: What may stand between two numbers of one list: no letters but those of one short word, such as "and".
+LIST_GAP = r"(?s)^(?=.{0,40}$)[^\p{L}]*+(?:\p{L}{1,3}+[^\p{L}]*+)?$"
 #: Score from which a span is reported; context words add CONTEXT_SCORE.
 LEAST_SCORE = 0.5
 CONTEXT_SCORE = 0.4
@@ -130,6 +133,24 @@ KINDS = (
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
+def _with_context(pieces: Column) -> Column:
+    """Pieces of a text, each with the text that follows its match, across later matches."""
+
+    def near(text: Column) -> Column:
+        return F.left(F.coalesce(text, F.lit("")), F.lit(CONTEXT_CHARACTERS))
+
+    def followed(all_pieces: Column) -> Column:
+        def add(piece: Column, i: Column) -> Column:
+            later = [F.get(all_pieces, i + k) for k in range(1, 5)]
+            after = near(F.concat(*[near(p[part]) for p in later for part in ("before", "match")]))
+            return F.struct(piece["before"].alias("before"), piece["match"].alias("match"), after.alias("after"))
+
+        return F.transform(all_pieces, add)
+
+    # As a lambda's argument the pieces are computed once, not again for each match.
+    return F.flatten(F.transform(F.array(pieces), followed))
+
+
 def _spans(text: Column, kind: Kind, rank: int) -> Column:
     """Spans of one kind in order, as an array of ``_SPAN``."""
     pieces = F.arrays_zip(
@@ -141,21 +162,42 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     def add(state: Column, piece: Column) -> Column:
         start = state["at"] + F.length(piece["before"])
         end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        near = F.lower(F.right(piece["before"], F.lit(CONTEXT_CHARACTERS)))
-        score = F.lit(kind.score) + F.when(near.rlike(kind.context), CONTEXT_SCORE).otherwise(0.0)
-        span = F.struct(
-            start.alias("start"),
-            F.lit(rank).alias("rank"),
-            end.alias("end"),
-            F.lit(kind.name).alias("kind"),
-            F.least(score, F.lit(1.0)).alias("score"),
-        ).cast(_SPAN)
-        found = piece["match"].isNotNull() & (score >= LEAST_SCORE)
-        spans = F.when(found & kind.valid(piece["match"]), F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), F.coalesce(spans, state["spans"]).alias("spans"))
-
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-    return F.when(text.rlike(kind.pattern), F.aggregate(pieces, start, add, lambda s: s["spans"])).otherwise(none)
+        read = F.right(F.concat(state["read"], piece["before"]), F.lit(CONTEXT_CHARACTERS))
+        listed = (state["at"] > 0) & piece["before"].rlike(LIST_GAP)
+        announced = F.lower(F.concat_ws("\n", read, piece["after"])).rlike(kind.context) | (listed & state["announced"])
+        score = F.lit(kind.score) + F.when(announced, CONTEXT_SCORE).otherwise(0.0)
+
+        def span(score: Column) -> Column:
+            return F.struct(
+                start.alias("start"),
+                F.lit(rank).alias("rank"),
+                end.alias("end"),
+                F.lit(kind.name).alias("kind"),
+                F.least(score, F.lit(1.0)).alias("score"),
+            ).cast(_SPAN)
+
+        # Numbers that need a context word wait for one until their list ends.
+        found = piece["match"].isNotNull() & kind.valid(piece["match"])
+        waiting = F.when(listed, state["waiting"]).otherwise(none)
+        reported = score >= LEAST_SCORE
+        return F.struct(
+            end.alias("at"),
+            F.right(F.concat(read, F.coalesce(piece["match"], F.lit(""))), F.lit(CONTEXT_CHARACTERS)).alias("read"),
+            announced.alias("announced"),
+            F.when(found & ~reported, F.concat(waiting, F.array(span(F.lit(kind.score + CONTEXT_SCORE)))))
+            .when(found, none)
+            .otherwise(waiting)
+            .alias("waiting"),
+            F.when(found & reported, F.concat(state["spans"], waiting, F.array(span(score))))
+            .otherwise(state["spans"])
+            .alias("spans"),
+        )
+
+    start = F.struct(
+        F.lit(0).alias("at"), F.lit("").alias("read"), F.lit(False).alias("announced"), none.alias("waiting"), none.alias("spans")
+    )
+    found = F.aggregate(_with_context(pieces), start, add, lambda s: s["spans"])
+    return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
 def find_personal_data(documents: DataFrame, text_column: str = "text") -> DataFrame:

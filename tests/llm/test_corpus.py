@@ -145,6 +145,24 @@ def test_personal_data(spark):
     assert found[2].spans == found[3].spans == ""
 
 
+def test_context_words_announce_lists_and_may_follow(spark):
+    # Made-up phone and identity numbers.
+    ids = [f"{100 + i}-45-{6000 + i}" for i in range(30)]
+    texts = {
+        "phones: 555-123-4567, 555-123-4568": 2,
+        "555-123-4567 (mobile)": 1,
+        "SSN " + ", ".join(ids[:-1]) + " and " + ids[-1]: 30,
+        ", ".join(ids) + " are the SSN of all": 30,
+        "555-123-4567, 555-123-4568": 0,
+        "SSN 100-45-6000. " + "Nothing of that sort is meant by the part number " + "100-45-6001": 1,
+    }
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans for r in personal_data.personal_data_report(rows).collect()}
+    assert [len(found[i].split(",")) if found[i] else 0 for i in range(len(texts))] == list(texts.values())
+    text = list(texts)[3]
+    assert [text[int(a) : int(b)] for _, a, b in (s.split(":") for s in found[3].split(","))] == ids
+
+
 def test_pages_come_back_from_their_archives(spark, tmp_path):
     pages = [(i, f"http://www.h{i % 3}.example/p{i % 7}", f"<p>{i % 11}</p>") for i in range(60)] + [(60, None, None), (61, "http://[x", "")]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
