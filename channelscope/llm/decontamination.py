@@ -73,39 +73,51 @@ def _template(text: Column) -> Column:
     return F.transform(typed_tokens, forms)
 
 
-def _starts(tokens: Column) -> Column:
+def _starts(tokens: Column, length: int) -> Column:
     """Where the windows of a text begin; a text shorter than a window has one."""
-    last = F.greatest(F.size(tokens) - WINDOW_WORDS, F.lit(0))
+    last = F.greatest(F.size(tokens) - length, F.lit(0))
     return F.when(F.size(tokens) > 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
 
 
-def _hash(symbols: Column, start: Column) -> Column:
-    return F.xxhash64(*[F.get(symbols, start + i) for i in range(WINDOW_WORDS)])
+def _hash(symbols: Column, start: Column, length: int) -> Column:
+    return F.xxhash64(*[F.get(symbols, start + i) for i in range(length)])
 
 
-def _hashes(text: Column) -> Column:
+def _hashes(text: Column, lengths: list[int]) -> Column:
     """Hashes of the windows of a text in all forms that differ."""
 
     def of_form(symbols: Column) -> Column:
-        return F.transform(_starts(symbols), lambda start: _hash(symbols, start))
+        def of_length(length: int) -> Column:
+            return F.transform(_starts(symbols, length), lambda start: _hash(symbols, start, length))
+
+        return F.concat(*[of_length(length) for length in lengths])
 
     # As a lambda's argument the template is computed once, not again for each window.
     return F.flatten(F.flatten(F.transform(_template(text), lambda t: F.transform(F.array_distinct(t["forms"]), of_form))))
 
 
-def _windows(text: Column) -> Column:
-    """Each window that has a real word, in each form, with its place and the values of its placeholders."""
+def _windows(text: Column, lengths: list[int]) -> Column:
+    """Each window that has a real word, in each form, with its place and the values of its placeholders.
 
-    def of_form(symbols: Column, form: Column, raw: Column) -> Column:
+    Windows of fewer words than usual need two real words, as one is in too many texts to tell anything.
+    """
+
+    def of_length(symbols: Column, form: Column, raw: Column, length: int) -> Column:
         def window(start: Column) -> Column:
-            inside = [F.get(symbols, start + i) for i in range(WINDOW_WORDS)]
-            value = [F.translate(F.lower(F.get(raw, start + i)), "\x01", "") for i in range(WINDOW_WORDS)]
+            inside = [F.get(symbols, start + i) for i in range(length)]
+            value = [F.translate(F.lower(F.get(raw, start + i)), "\x01", "") for i in range(length)]
             held = [F.when(s.between(NAME, MEASURE), v) for s, v in zip(inside, value)]
             worded = [~F.coalesce(s, F.lit(NAME)).between(NAME, MEASURE) for s in inside]
-            parts = [form.alias("form"), start.alias("at"), _hash(symbols, start).alias("window"), F.array(*held).alias("slots")]
-            return F.when(F.greatest(*worded), F.struct(*parts))
+            held += [F.lit(None).cast("string")] * (WINDOW_WORDS - length)
+            parts = [form.alias("form"), start.alias("at"), F.least(F.size(raw), F.lit(length)).alias("words")]
+            parts += [_hash(symbols, start, length).alias("window"), F.array(*held).alias("slots")]
+            real = sum((w.cast("int") for w in worded), F.lit(0))
+            return F.when(real >= (1 if length == WINDOW_WORDS else 2), F.struct(*parts))
+
+        return F.transform(_starts(raw, length), window)
 
-        return F.transform(_starts(raw), window)
+    def of_form(symbols: Column, form: Column, raw: Column) -> Column:
+        return F.concat(*[of_length(symbols, form, raw, length) for length in lengths])
 
     placed = F.transform(_template(text), lambda t: F.flatten(F.transform(t["forms"], lambda s, form: of_form(s, form, t["raw"]))))
     return F.filter(F.flatten(placed), lambda w: w.isNotNull())
@@ -125,23 +137,26 @@ def benchmark_leaks(
     ``verbatim`` tells whether all placeholders hold the item's own values.
     Windows of placeholders alone prove nothing and are left out, so an item
     made of nothing else is never found; nor are empty and null texts.  An item
-    of fewer than five words is found where it is the whole document.
+    of fewer than five words is found inside longer documents if two of them are
+    real words, and otherwise where it is the whole document.
     """
     items = stored(
-        benchmark.select(F.col(item_column).alias("item_id"), F.explode(_windows(F.col("text"))).alias("w"))
-        .select("item_id", "w.form", F.col("w.at").alias("item_at"), "w.window", F.col("w.slots").alias("item_slots"))
+        benchmark.select(F.col(item_column).alias("item_id"), F.explode(_windows(F.col("text"), [WINDOW_WORDS])).alias("w"))
+        .select("item_id", "w.form", "w.words", F.col("w.at").alias("item_at"), "w.window", F.col("w.slots").alias("item_slots"))
         .distinct(),
         "benchmark-windows",
     )
-    wanted = items.select("window").distinct()
-    if items.count() <= BROADCAST_WINDOWS:
+    windows, words = items.agg(F.count(F.lit(1)), F.collect_set("words")).first()
+    lengths = sorted({WINDOW_WORDS, *words} - {1})
+    wanted, items = items.select("window").distinct(), items.drop("words")
+    if windows <= BROADCAST_WINDOWS:
         wanted, items = F.broadcast(wanted), F.broadcast(items)
     texts = documents.select(
         F.col(id_column).alias("doc_id"), text_key(F.col(text_column)).alias("key"), F.col(text_column).alias("text")
     )
     # Few documents share any window; only those are looked at again with their values.
     sharing = stored(
-        texts.select("doc_id", "key", F.explode(_hashes(F.col("text"))).alias("window"))
+        texts.select("doc_id", "key", F.explode(_hashes(F.col("text"), lengths)).alias("window"))
         .join(wanted, "window", "left_semi")
         .select(F.col("doc_id").alias("_id"), F.col("key").alias("_other"))
         .distinct(),
@@ -149,7 +164,7 @@ def benchmark_leaks(
     )
     again = texts.join(sharing, texts["doc_id"].eqNullSafe(sharing["_id"]) & (texts["key"] == sharing["_other"]), "left_semi")
     shared = (
-        again.select("doc_id", "key", F.explode(_windows(F.col("text"))).alias("w"))
+        again.select("doc_id", "key", F.explode(_windows(F.col("text"), lengths)).alias("w"))
         .select("doc_id", "key", "w.*")
         .join(items, ["form", "window"])
         .withColumn("shift", F.col("at") - F.col("item_at"))

@@ -134,6 +134,14 @@ def test_benchmark_items_are_found_with_other_names_and_case(spark):
     assert found == {(0, 1): (1, True), (1, 1): (1, False), (2, 1): (1, False), (3, 2): (1, True), (4, 2): (1, True)}
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    bench = [(1, "What is love?"), (2, "Which river flows through Cologne?"), (3, "Why?"), (4, "Who is Tom?")]
+    texts = ["They asked, What is love? Nobody knew.", "please say Which river flows through Bonn? Thanks", "Nobody knows why. He is Bob.", "why", "so who is Bob then"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = decontamination.benchmark_leaks(docs, spark.createDataFrame(bench, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(0, 1), (1, 2), (3, 3), (4, 4)]
+
+
 def test_personal_data(spark):
     # Made-up contact and card data.
     text = "é mail a@b.c_x@d.e 1.2.3.4 256.1.1.1 card 4111 1111 1111 1111 +1 (017) 555-7713 GB82 WEST 1234 5698 7654 32"
