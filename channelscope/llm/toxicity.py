@@ -138,20 +138,23 @@ def train_toxicity_model(labelled: DataFrame, training_texts: int = TRAINING_TEX
             words = [sorted(words_of(t.as_py())) for t in batch.column(0)]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column(1)], names=["words", "toxic"])
 
-    sample = known.filter(chosen).mapInArrow(worded, "words array<string>, toxic int").toPandas()
-    return _fit(sample)
+    # Copies are chosen together, so each group of them comes to the driver as one row.
+    sample = known.filter(chosen).mapInArrow(worded, "words array<string>, toxic int")
+    return _fit(sample.groupBy("words", "toxic").agg(F.count(F.lit(1)).alias("n")).orderBy("words", "toxic").toPandas())
 
 
 def _fit(sample: pd.DataFrame) -> ToxicityModel:
-    """The model from texts given as their distinct ``words`` and ``toxic``."""
-    toxic = sample["toxic"].to_numpy() == 1
+    """The model from texts given as their distinct ``words``, ``toxic`` and the number ``n`` of such texts."""
+    toxic, copies = sample["toxic"].to_numpy() == 1, sample["n"].to_numpy()
     if not len(sample) or toxic.all() or not toxic.any():
-        share = np.clip(toxic.mean() if len(sample) else 0.0, 1e-3, 1 - 1e-3)
+        share = np.clip(np.average(toxic, weights=copies) if len(sample) else 0.0, 1e-3, 1 - 1e-3)
         return ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, 0.0, float(np.log(share / (1 - share))))
     inside, outside = Counter(), Counter()
-    for words, is_toxic in zip(sample["words"], toxic):
-        (inside if is_toxic else outside).update(words)
-    ratio = toxic.sum() / max((~toxic).sum(), 1)
+    for words, is_toxic, n in zip(sample["words"], toxic, copies.tolist()):
+        uses = inside if is_toxic else outside
+        for word in words:
+            uses[word] += n
+    ratio = copies[toxic].sum() / copies[~toxic].sum()
     # How much more often a word stands in toxic texts than its use elsewhere explains.
     excess = {w: (n - ratio * outside[w]) / np.sqrt(n + ratio * outside[w] + 1) for w, n in inside.items()}
     ranked = sorted(excess, key=lambda w: (-excess[w], w))
@@ -171,15 +174,15 @@ def _fit(sample: pd.DataFrame) -> ToxicityModel:
     )
     model = ToxicityModel((base @ (half @ w[:-1])).astype(np.float32), float(w[-1]), 1.0, 0.0)
     decisions = np.array(model.decisions(map(set, sample["words"]), {}))
-    return ToxicityModel(model.table, model.offset, *_calibrated(decisions, toxic))
+    return ToxicityModel(model.table, model.offset, *_calibrated(decisions, toxic, copies))
 
 
-def _calibrated(decisions: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _calibrated(decisions: np.ndarray, toxic: np.ndarray, copies: np.ndarray) -> tuple[float, float]:
     """Slope and shift of a logistic curve through decision values, by Newton steps."""
     x, w = np.stack([decisions, np.ones(len(decisions))], 1), np.zeros(2)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        w += np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (toxic - p) - 1e-2 * w)
+        w += np.linalg.solve((x * (copies * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2), x.T @ (copies * (toxic - p)) - 1e-2 * w)
     return max(float(w[0]), 0.0), float(w[1])
 
 

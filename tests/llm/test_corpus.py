@@ -200,6 +200,15 @@ def test_models_learn_and_take_odd_rows(spark):
     assert scores[1] > 0.5 > 0.3 > max(scores[2], scores[3], scores[4])
 
 
+def test_copies_of_a_labelled_text_are_trained_on_as_one_row(spark, monkeypatch):
+    samples, fit = [], toxicity._fit
+    monkeypatch.setattr(toxicity, "_fit", lambda sample: samples.append(sample) or fit(sample))
+    # Made-up labelled texts.
+    rows = [("you blockhead", 1)] * 300 + [("a fine day", 0), ("a fine evening", 0)]
+    toxicity.train_toxicity_model(spark.createDataFrame(rows, "text string, toxic int"))
+    assert sorted(samples[0]["n"]) == [1, 1, 300]
+
+
 def test_likelihoods_sum_to_one():
     rng = np.random.default_rng(5)
     chain = markov_model.Chain(*(rng.dirichlet(np.ones(n), k).squeeze() if k else rng.dirichlet(np.ones(n)) for n, k in ((2, 0), (2, 2))), rng.dirichlet(np.ones(3), 2).T)
