@@ -13,6 +13,7 @@ from channelscope.llm import (
     mixing,
     near_dedup,
     personal_data,
+    quality,
     substring_dedup,
     toxicity,
     web_archive,
@@ -81,6 +82,12 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     return personal_data.personal_data_report(read_table(spark, root, "documents"))
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Statistics of each document and whether quality rules keep it, learned from the labelled ones."""
+    documents = read_table(spark, root, "documents")
+    return quality.judge_quality(documents, quality.train_quality_model(documents, read_table(spark, root, "labels")))
+
+
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log probability of each document under a model learned from nine tenths of them."""
     documents = read_table(spark, root, "documents").select("doc_id", "text", _held_out(10, 0))
