@@ -21,6 +21,7 @@ from channelscope.operators import history as hi
 from channelscope.operators import insights as ins
 from channelscope.operators import responses as rs
 from channelscope.operators import star as st
+from channelscope.operators import trends as tr
 from channelscope.functions import tags_text_to_array
 from channelscope.operators.features import enrich_column_map, item_feature
 from channelscope.operators.playlists import INTERVAL_LIMITS, NO_LIMITS
@@ -28,12 +29,14 @@ from channelscope.operators.playlists import playlist_cap as cap_entries
 from channelscope.plans import enrich as en
 from channelscope.plans import normalize as nz
 from channelscope.plans import reconcile as rc
+from channelscope.plans.incremental import ChangeLog
 from channelscope.session import checkpoint_root, configure, work_dir
 from channelscope.sources.landed import LandedTables
 from channelscope.sources.published import TableStore, write_per_run
 from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
 from channelscope.streaming.milestones import MilestoneTable, snapshot_stream
 from channelscope.streaming.refresh import ManifestRefresh, manifest_stream
+from channelscope.streaming.surges import SurgeAlerts
 
 
 def _landed(spark: SparkSession, root: str) -> LandedTables:
@@ -475,9 +478,34 @@ def content_types(spark: SparkSession, root: str) -> DataFrame:
     return co.content_types(_clean_newest(spark, root))
 
 
+def time_to_milestone(spark: SparkSession, root: str) -> DataFrame:
+    """Share of videos with 1,000 to a million views by age, counting those that have fewer."""
+    return tr.time_to_milestone(_landed(spark, root).snapshots)
+
+
+def trending_tags(spark: SparkSession, root: str) -> DataFrame:
+    """Tags whose share of newly gained views rose most from run to run."""
+    return tr.trending_tags(_landed(spark, root).snapshots)
+
+
 # ------------------------------------------------------------- composed jobs
 
 
+def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Bring the six tables from run to run by their changed rows; report how many changed in each run."""
+    log = ChangeLog(spark, work_dir(spark, "incremental"))
+    log.apply(_landed(spark, root).snapshots)
+    return log.commits().select("run_id", "table_name", "n_removed", "n_added", "n_kept")
+
+
+def view_surge_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the snapshot rows, reporting when a video gains views faster than ever before."""
+    landed = _landed(spark, root)
+    alerts = SurgeAlerts(spark, work_dir(spark, "surge_alerts"))
+    alerts.follow(snapshot_stream(spark, landed.stream_path("video_snapshots"), landed.format_of("video_snapshots")))
+    return alerts.read()
+
+
 def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """What each landed run lacks: playlist pages, and details of listed videos."""
     return rc.landing_reconciliation(_landed(spark, root))
