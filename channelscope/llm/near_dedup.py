@@ -11,7 +11,9 @@ first, by the same principle on part of the bits: the bits are dealt into three
 parts, and of four differing bits one part holds at least two, so on the other
 two parts the fingerprints differ in two bits at most, and balls of radius 1
 (44 values) meet.  A fingerprint that meets nobody there has no link at all.
-Where just two meet, the pair is compared directly; the others emit full balls.
+Where just two meet, the pair is compared directly.  Where more meet, up to
+``TOGETHER``, they are compared in place, and only what connects them is passed
+on.  The members of still larger crowds emit full balls.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 SEED = 42
 POINTS_PER_TASK = 20_000
+#: Fingerprints compared with one another in one place, at most.
+TOGETHER = 256
 _SLICE = 1 << 15
 
 
@@ -109,13 +113,38 @@ def _sieve(max_distance: int) -> list[tuple[int, int]]:
     return masks
 
 
+def _connecting(values: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each value the first one that it reaches through steps of up to ``max_distance`` bits."""
+    near = np.bitwise_count(values[:, None] ^ values[None, :]) <= max_distance
+    first = np.arange(len(values))
+    while True:
+        nearer = np.where(near, first[None, :], len(values)).min(axis=1)
+        if np.array_equal(nearer, first):
+            return values[first]
+        first = nearer
+
+
+def _links_within(groups: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``a``, ``b`` that connect what is near in each row's ``members``: fewer than members, however many pairs are near."""
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = [np.zeros((2, 0), np.uint64)]
+            for members in batch.column(0):
+                values = members.values.to_numpy().view(np.uint64)
+                pair = np.stack([_connecting(values, max_distance), values])
+                ends.append(pair[:, pair[0] != pair[1]])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.hstack(ends).view(np.int64))], names=["a", "b"])
+
+    return groups.select("members").mapInArrow(linked, "a long, b long")
+
+
 def near_links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``simhash`` values within ``max_distance`` bits.
 
-    The links are not all pairs: where many values emit the same one, each is
-    linked to the smallest of them, which is as near, so that the components
-    are those of all pairs.  ``max_distance`` must be even, for only then is
-    everything that meets within half of it near enough.
+    The links are not all near pairs, but their components are those of all near
+    pairs.  ``max_distance`` must be even, for only then is everything that meets
+    within half of it near enough.
     """
     if max_distance % 2:
         raise ValueError("max_distance must be even")
@@ -128,16 +157,18 @@ def near_links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
         .filter("n > 1"),
         "sieve",
     )
-    pairs = met.filter("n = 2").select("a", "b").distinct()
-    crowd = stored(
-        emitted.join(met.filter("n > 2").select("key"), "key", "left_semi").select("simhash").distinct(), "crowd"
-    )
+    pairs = met.filter("n = 2").select("a", "b").distinct().filter(_distance("a", "b") <= max_distance)
+    several = stored(emitted.join(met.filter("n > 2").select("key", "n"), "key"), "several")
+    groups = several.filter(F.col("n") <= TOGETHER).groupBy("key").agg(F.sort_array(F.collect_list("simhash")).alias("members"))
+    # Near copies meet under many keys: equal groups are compared once.
+    within = _links_within(groups.select("members").distinct(), max_distance).distinct()
+    crowd = stored(several.filter(F.col("n") > TOGETHER).select("simhash").distinct(), "crowd")
     crowd = crowd.repartition(1 + crowd.count() // (POINTS_PER_TASK // 10))
     full = [(-1, flip) for flip in ball(list(range(BITS)), max_distance // 2)]
     # No more values than one ball holds can emit the same one, so these windows are bounded.
     same = Window.partitionBy("key")
     stars = _emitted(crowd, full).select(F.min("simhash").over(same).alias("a"), F.col("simhash").alias("b"))
-    return pairs.union(stars.filter("a <> b").distinct()).filter(_distance("a", "b") <= max_distance)
+    return pairs.union(within).union(stars.filter("a <> b").distinct())
 
 
 def near_groups(
