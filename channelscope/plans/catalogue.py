@@ -556,8 +556,8 @@ def batch_refresh(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "batch_refresh")
     refresh = ManifestRefresh(spark, landed, f"{base}/published", f"{base}/snapshot_csv", limits=INTERVAL_LIMITS)
     if newest is not None:
-        paths = [r.path for r in landed.manifests.where(F.col("run_id") == newest.run_id).select("path").distinct().collect()]
-        refresh.rebuild(newest.run_id, newest.captured_at, paths)
+        groups = landed.manifests.where(F.col("run_id") == newest.run_id).select("path").distinct()
+        refresh.rebuild(newest.run_id, newest.captured_at, groups)
         return refresh.store.current_counts().select("run_id", "table_name", "n_rows")
     return spark.createDataFrame([], "run_id string, table_name string, n_rows bigint")
 

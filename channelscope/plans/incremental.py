@@ -79,6 +79,7 @@ class ChangeLog:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
+        # The full tables are marked with the last batch of changes in them.
         self.full = TableStore(spark, f"{self.root}/full").initialize()
         spark.createDataFrame([], COMMIT_SCHEMA).write.mode("ignore").parquet(f"{self.root}/_commits/0-empty")
 
@@ -93,7 +94,7 @@ class ChangeLog:
     def _changes(self, table: str) -> DataFrame | None:
         """Committed changes since the last full tables; None if there are none."""
         full = self.full.current()
-        since = F.lit(True) if full is None else F.col("batch") > full.groups[0]
+        since = F.lit(True) if full is None else F.col("batch") > full.run_id
         # Batches since the last full tables: few, because a long log is folded into new ones.
         batches = sorted(r.batch for r in self.commits().where(since).select("batch").distinct().collect())
         paths = [f"{self.root}/changes/{batch}/{table}" for batch in batches]
@@ -176,9 +177,9 @@ class ChangeLog:
     def _fold_long_log(self) -> None:
         """Write the tables in full once the changes since the last full ones outnumber their rows."""
         full, last = self.full.current(), self.current()
-        since = self.commits() if full is None else self.commits().where(F.col("batch") > full.groups[0])
+        since = self.commits() if full is None else self.commits().where(F.col("batch") > full.run_id)
         changes = since.agg(F.sum(F.col("n_added") + F.col("n_removed"))).first()[0] or 0
         rows = self._of_version(last).agg(F.sum(F.col("n_kept") + F.col("n_added"))).first()[0] or 0
         if changes > LONG_LOG * rows:
             tables = {name: self.read(name) for name in schemas.STAR_TABLE_ORDER}
-            self.full.publish(tables, last.run_id, last.captured_at, [last.batch])
+            self.full.publish(tables, last.batch, last.captured_at)

@@ -28,7 +28,7 @@ def publish_clean_rows(
     store_root: str,
     run_id: str | None = None,
     captured_at: dt.datetime | None = None,
-    groups: list[str] | None = None,
+    groups: DataFrame | None = None,
 ) -> Row:
     """Build the six star tables from ``clean`` rows and publish them as one version.
 

@@ -35,7 +35,6 @@ MARKER_SCHEMA = T.StructType(
                 )
             ),
         ),
-        T.StructField("groups", T.ArrayType(T.StringType())),
     ]
 )
 
@@ -79,16 +78,20 @@ class TableStore:
         tables: dict[str, DataFrame],
         run_id: str | None = None,
         captured_at: dt.datetime | None = None,
-        groups: list[str] | None = None,
+        groups: DataFrame | None = None,
     ) -> Row:
         """Write every table of ``tables`` under a new version, then commit it.
 
+        ``groups`` holds the ``path`` of each landed group the tables were made
+        from; :meth:`groups` reads it back.
         Returns the commit marker row.  Any failed write raises and leaves no
         marker, so readers keep seeing the previous version.
         """
         now = dt.datetime.now(dt.timezone.utc)
         version = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
         written = _write_all(tables, lambda name: f"{self._version_dir(version)}/{name}", "errorifexists")
+        if groups is not None:
+            groups.select("path").write.parquet(f"{self._version_dir(version)}/_groups")
         counts = [Row(table_name=name, n_rows=written[name], n_columns=len(df.columns)) for name, df in tables.items()]
         marker = Row(
             version=version,
@@ -96,7 +99,6 @@ class TableStore:
             captured_at=captured_at,
             committed_at=now,
             tables=counts,
-            groups=sorted(groups) if groups is not None else None,
         )
         (
             self.spark.createDataFrame([marker], MARKER_SCHEMA)
@@ -129,6 +131,10 @@ class TableStore:
             version = marker.version
         return self.spark.read.parquet(f"{self._version_dir(version)}/{table}")
 
+    def groups(self, version: str) -> DataFrame:
+        """Paths of the landed groups that ``version`` was made from."""
+        return self.spark.read.schema("path string").parquet(f"{self._version_dir(version)}/_groups")
+
     def current_counts(self) -> DataFrame:
         """The newest version as rows: run_id, table_name, n_rows, n_columns."""
         marker = self.current()

@@ -17,6 +17,7 @@ restarted stream resumes without republishing.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +73,11 @@ class ManifestRefresh:
     def typed_rows(self, run_id: str) -> DataFrame:
         """Enrich the run, pass it through the snapshot CSV and type and impute it."""
         snapshot = enrich_snapshot(self.landed, run_id, self.limits)
-        return typed_snapshot(snapshot_csv_round_trip(self.spark, snapshot, self.csv_root, run_id))
+        # A folder for each rebuild: a run that ends up empty must not find its earlier rows.
+        csv_root = f"{self.csv_root}/{uuid.uuid4().hex}"
+        return typed_snapshot(snapshot_csv_round_trip(self.spark, snapshot, csv_root, run_id))
 
-    def rebuild(self, run_id: str, captured_at, groups: list[str]) -> None:
+    def rebuild(self, run_id: str, captured_at, groups: DataFrame) -> None:
         clean = self.typed_rows(run_id).persist()
         try:
             self.store.publish(self.build(clean), run_id, captured_at, groups)
@@ -91,17 +94,14 @@ class ManifestRefresh:
             (newest.captured_at, newest.run_id) < (current.captured_at, current.run_id)
         ):
             return
-        # Group paths of one run: landing metadata, a handful of short strings.
-        paths = {
-            r.path
-            for r in manifests.where(F.col("run_id") == newest.run_id).select("path").distinct().collect()
-        }
-        known: set[str] = set()
+        groups = manifests.where(F.col("run_id") == newest.run_id).select("path").distinct()
         if current is not None and current.run_id == newest.run_id:
-            known = set(current.groups or [])
-            if paths <= known:
+            known = self.store.groups(current.version)
+            news = groups.join(known, "path", "left_anti")
+            if news.isEmpty():
                 return
-        self.rebuild(newest.run_id, newest.captured_at, sorted(known | paths))
+            groups = known.union(news)
+        self.rebuild(newest.run_id, newest.captured_at, groups)
 
     def run(
         self,
