@@ -50,6 +50,8 @@ def codewords(languages: int) -> np.ndarray:
         return np.array([[1 if s >> k & 1 else -1 for s in splits] for k in range(languages)])
     length = 16 * int(np.ceil(np.log2(languages)))
     drawn = [np.random.default_rng(seed).choice([-1, 1], (languages, length)) for seed in range(30)]
+    # A bit that is the same for all languages tells nothing.
+    drawn = [c[:, np.abs(c.sum(axis=0)) < languages] for c in drawn]
     return max(drawn, key=lambda c: np.max(np.where(np.eye(languages), -length, c @ c.T)) * -1)
 
 
