@@ -5,7 +5,8 @@ that was asked again with other values keeps its template.  Windows of five
 template words are hashed and joined with those of the benchmark.  Where an item
 and a document share windows on one diagonal (the same shift between their
 positions), the values in the placeholders must correspond: one value of the
-item always stands for one value of the document.  A document holds an item if
+item always stands for one value of the document, and different names stay
+different.  A document holds an item if
 such diagonals cover at least 0.8 of the item's windows.
 
 A capital at the start of a sentence does not tell a name from a common word,
@@ -123,6 +124,19 @@ def _windows(text: Column, lengths: list[int]) -> Column:
     return F.filter(F.flatten(placed), lambda w: w.isNotNull())
 
 
+def _corresponds(slots: Column) -> Column:
+    """Whether distinct pairs of values, ``a`` of the item and ``b`` of the document, map each ``a`` to one ``b`` and names one to one.
+
+    Different numbers may become equal when a question is asked with other ones.
+    """
+
+    def different(pairs: Column, side: str) -> Column:
+        return F.size(F.array_distinct(F.transform(pairs, lambda s: s[side])))
+
+    names = F.filter(slots, lambda s: s["a"].rlike(r"^\p{L}"))
+    return (different(slots, "a") == F.size(slots)) & (different(names, "b") == F.size(names))
+
+
 def benchmark_leaks(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -178,11 +192,10 @@ def benchmark_leaks(
         .groupBy("doc_id", "key", "item_id", "form", "shift")
         .agg(
             F.collect_set("item_at").alias("covered"),
-            F.count_distinct("slot").alias("pairs"),
-            F.count_distinct("slot.a").alias("values"),
-            F.count_if(F.col("slot.a") != F.col("slot.b")).alias("changed"),
+            F.collect_set("slot").alias("slots"),
         )
-        .filter(F.col("pairs") == F.col("values"))
+        .withColumn("changed", F.exists("slots", lambda s: s["a"] != s["b"]))
+        .filter(_corresponds(F.col("slots")))
     )
     sizes = items.groupBy(F.col("item_id").alias("_item")).agg(F.count_distinct("item_at").alias("windows"))
 
@@ -190,7 +203,7 @@ def benchmark_leaks(
         return F.size(F.array_distinct(F.flatten(F.collect_list(covered))))
 
     # Diagonals with changed values add nothing to a verbatim copy.
-    unchanged = places(F.when(F.col("changed") == 0, F.col("covered")))
+    unchanged = places(F.when(~F.col("changed"), F.col("covered")))
     return (
         diagonals.groupBy("doc_id", "key", "item_id")
         .agg(places(F.col("covered")).alias("covered"), unchanged.alias("unchanged"))
