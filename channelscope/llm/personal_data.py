@@ -130,6 +130,10 @@ KINDS = (
     ),
 )
 
+#: Matches whose spans are gathered in one array before they join the others.
+BLOCK = 256
+#: What became of numbers from earlier blocks that waited for a context word.
+WAIT, REPORT, DROP = 0, 1, 2
 _SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
@@ -179,11 +183,13 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
         # Numbers that need a context word wait for one until their list ends.
         found = piece["match"].isNotNull() & kind.valid(piece["match"])
         waiting = F.when(listed, state["waiting"]).otherwise(none)
+        earlier = F.when(listed | (state["earlier"] != WAIT), state["earlier"]).otherwise(F.lit(DROP))
         reported = score >= LEAST_SCORE
         return F.struct(
             end.alias("at"),
             F.right(F.concat(read, F.coalesce(piece["match"], F.lit(""))), F.lit(CONTEXT_CHARACTERS)).alias("read"),
             announced.alias("announced"),
+            F.when(found & reported & (earlier == WAIT), F.lit(REPORT)).otherwise(earlier).alias("earlier"),
             F.when(found & ~reported, F.concat(waiting, F.array(span(F.lit(kind.score + CONTEXT_SCORE)))))
             .when(found, none)
             .otherwise(waiting)
@@ -193,10 +199,40 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
             .alias("spans"),
         )
 
+    def add_block(total: Column, block: Column) -> Column:
+        begin = F.struct(
+            total["at"].alias("at"),
+            total["read"].alias("read"),
+            total["announced"].alias("announced"),
+            F.lit(WAIT).alias("earlier"),
+            none.alias("waiting"),
+            none.alias("spans"),
+        )
+
+        def joined(b: Column) -> Column:
+            told = F.when(b["earlier"] == REPORT, total["waiting"]).otherwise(nothing)
+            waiting = F.when(b["earlier"] == WAIT, total["waiting"]).otherwise(nothing)
+            return F.struct(
+                b["at"].alias("at"),
+                b["read"].alias("read"),
+                b["announced"].alias("announced"),
+                F.concat(waiting, F.array(b["waiting"])).alias("waiting"),
+                F.concat(total["spans"], told, F.array(b["spans"])).alias("spans"),
+            )
+
+        return F.aggregate(block, begin, add, joined)
+
+    def in_blocks(all_pieces: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.size(all_pieces), F.lit(BLOCK))
+        return F.transform(starts, lambda start: F.slice(all_pieces, start, F.lit(BLOCK)))
+
+    nothing = F.array().cast(f"array<array<{_SPAN}>>")
     start = F.struct(
-        F.lit(0).alias("at"), F.lit("").alias("read"), F.lit(False).alias("announced"), none.alias("waiting"), none.alias("spans")
+        F.lit(0).alias("at"), F.lit("").alias("read"), F.lit(False).alias("announced"), nothing.alias("waiting"), nothing.alias("spans")
     )
-    found = F.aggregate(_with_context(pieces), start, add, lambda s: s["spans"])
+    # Appending copies an array, so each block of matches fills a short one of its own.
+    blocks = F.flatten(F.transform(F.array(_with_context(pieces)), in_blocks))
+    found = F.aggregate(blocks, start, add_block, lambda s: F.flatten(s["spans"]))
     return F.when(text.rlike(kind.pattern), found).otherwise(none)
 
 
