@@ -150,23 +150,19 @@ def near_links(points: DataFrame, max_distance: int = MAX_DISTANCE) -> DataFrame
         raise ValueError("max_distance must be even")
     # Each value becomes many rows, so a small table is dealt out first.
     points = points.repartition(1 + points.count() // POINTS_PER_TASK)
-    emitted = _emitted(points, _sieve(max_distance))
-    met = stored(
-        emitted.groupBy("key")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("simhash").alias("a"), F.max("simhash").alias("b"))
-        .filter("n > 1"),
-        "sieve",
-    )
-    pairs = met.filter("n = 2").select("a", "b").distinct().filter(_distance("a", "b") <= max_distance)
-    several = stored(emitted.join(met.filter("n > 2").select("key", "n"), "key"), "several")
-    groups = several.filter(F.col("n") <= TOGETHER).groupBy("key").agg(F.sort_array(F.collect_list("simhash")).alias("members"))
+    same = Window.partitionBy("key")
+    # Counting in place keeps what meets without sending the emitted values a second time.
+    emitted = _emitted(points, _sieve(max_distance)).withColumn("n", F.count(F.lit(1)).over(same))
+    met = stored(emitted.filter("n > 1"), "sieve")
+    pairs = met.filter("n = 2").groupBy("key").agg(F.min("simhash").alias("a"), F.max("simhash").alias("b"))
+    pairs = pairs.select("a", "b").distinct().filter(_distance("a", "b") <= max_distance)
+    groups = met.filter((F.col("n") > 2) & (F.col("n") <= TOGETHER)).groupBy("key").agg(F.sort_array(F.collect_list("simhash")).alias("members"))
     # Near copies meet under many keys: equal groups are compared once.
     within = _links_within(groups.select("members").distinct(), max_distance).distinct()
-    crowd = stored(several.filter(F.col("n") > TOGETHER).select("simhash").distinct(), "crowd")
+    crowd = stored(met.filter(F.col("n") > TOGETHER).select("simhash").distinct(), "crowd")
     crowd = crowd.repartition(1 + crowd.count() // (POINTS_PER_TASK // 10))
     full = [(-1, flip) for flip in ball(list(range(BITS)), max_distance // 2)]
     # No more values than one ball holds can emit the same one, so these windows are bounded.
-    same = Window.partitionBy("key")
     stars = _emitted(crowd, full).select(F.min("simhash").over(same).alias("a"), F.col("simhash").alias("b"))
     return pairs.union(within).union(stars.filter("a <> b").distinct())
 
