@@ -31,6 +31,17 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, most: int) -> DataFrame:
+    """``text`` and ``label`` of at most ``most`` documents with a 0 or 1 there: those whose ids hash lowest.
+
+    Both tables have ``doc_id``.  The sample is drawn from the labels alone, so
+    its bounded number of ids goes to the texts and no text is moved.
+    """
+    known = labels.select(F.col("doc_id").alias("_id"), F.col(label).cast("int").alias(label)).filter(F.col(label).isin(0, 1))
+    sample = known.orderBy(F.xxhash64("_id"), "_id", label).limit(most)
+    return documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("text", label)
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A-Z and leave every other character alone."""
     # Where every character is one byte, the much faster general function does the same.

@@ -18,7 +18,7 @@ from channelscope.llm import (
     toxicity,
     web_archive,
 )
-from channelscope.llm.common import read_table, stored
+from channelscope.llm.common import labelled_texts, read_table
 from channelscope.session import work_dir
 
 #: Score from which a text is called toxic.
@@ -71,8 +71,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of each document, learned from three quarters of the labelled ones."""
     documents = read_table(spark, root, "documents").select("doc_id", "text", _held_out(4, 2))
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    taught = stored(documents.filter(~F.col("held_out")).join(labels, "doc_id").select("text", "toxic"), "labelled-texts")
+    labels = read_table(spark, root, "labels").filter(~_held_out(4, 2))
+    taught = labelled_texts(documents, labels, "toxic", toxicity.TRAINING_TEXTS)
     scored = toxicity.score_toxicity(documents, toxicity.train_toxicity_model(taught), keep=("doc_id", "held_out"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from channelscope.llm.common import labelled_texts
+
 #: Labelled documents used for training, at most: those whose ids hash lowest.
 TRAINING_DOCUMENTS = 20_000
 TREES, DEPTH, RATE, BINS = 60, 3, 0.2, 64
@@ -167,15 +169,12 @@ def train_quality_model(documents: DataFrame, labels: DataFrame, training_docume
     Without both good and poor documents every text scores the share of good ones,
     and without any label all count as good.
     """
-    known = labels.select(F.col("doc_id").alias("_id"), F.col("quality").cast("int").alias("quality")).filter("quality in (0, 1)")
-    sample = known.orderBy(F.xxhash64("_id"), "_id", "quality").limit(training_documents)
-    # At most training_documents ids and labels.
-    texts = documents.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("_id")).select("quality", "text")
+    texts = labelled_texts(documents, labels, "quality", training_documents)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = pa.array(_counted(batch.column(1)).tolist(), pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([batch.column(0), counts], names=["quality", "counts"])
+            counts = pa.array(_counted(batch.column(0)).tolist(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch.column(1), counts], names=["quality", "counts"])
 
     rows = texts.mapInArrow(counted, "quality int, counts array<long>").groupBy("quality", "counts").count()
     return _fit(rows.orderBy("quality", "counts").toPandas())

@@ -40,9 +40,13 @@ TEXTS_TOGETHER = 200
 _REMEMBERED = 500_000
 
 
+#: Signs between letters, however many: they hide a word but do not change it.
+_INSIDE = re.compile(r"(?<=\w)[^\w\s]++(?=\w)")
+
+
 def words_of(text: str | None) -> set[str]:
-    """Distinct lower-cased words; letters spelled out singly are joined."""
-    plain = " ".join((text or "").lower().split())
+    """Distinct lower-cased words; signs inside words go, and letters spelled out singly are joined."""
+    plain = " ".join(_INSIDE.sub("", (text or "").lower()).split())
     return set(re.sub(r" (?<=\b\w )(?=\w\b)", "", plain).split(" ")) - {""}
 
 
