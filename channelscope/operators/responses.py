@@ -166,12 +166,15 @@ def _comment_pages(comment_responses: DataFrame) -> DataFrame:
     )
 
 
-def comment_threads(comment_responses: DataFrame) -> DataFrame:
-    """One row per fetched thread: run_id, video_id and its top-level texts in order.
+def comment_threads(comment_responses: DataFrame, most: int | None = None) -> DataFrame:
+    """One row per fetched thread: run_id, video_id and its top-level texts in order, the first ``most`` if given.
 
     A failed fetch (null items) gives no row; an empty thread gives an empty
     list.  Replies are not read; empty and null texts stay as elements.
     """
+    if most is not None:
+        # No page can give more texts than the whole thread, so the rest is not shuffled.
+        comment_responses = comment_responses.withColumn("items", F.slice("items", 1, most))
     pages = _comment_pages(comment_responses).where(F.col("items").isNotNull())
     texts = pages.select(
         "run_id",
@@ -182,9 +185,10 @@ def comment_threads(comment_responses: DataFrame) -> DataFrame:
     threads = texts.groupBy("run_id", "video_id").agg(
         F.sort_array(F.collect_list(F.struct("page_no", "texts"))).alias("pages")
     )
-    return threads.select(
+    threads = threads.select(
         "run_id", "video_id", F.flatten(F.transform("pages", lambda p: p["texts"])).alias("comments")
     )
+    return first_comments(threads, most)
 
 
 def failed_comment_fetches(comment_responses: DataFrame) -> DataFrame:
@@ -197,6 +201,14 @@ def failed_comment_fetches(comment_responses: DataFrame) -> DataFrame:
     )
 
 
+def fetched_threads(comment_responses: DataFrame) -> DataFrame:
+    """(run_id, video_id) of threads that were fetched, without their texts."""
+    # Whether a page failed is all that is kept of it; the latest copy counts as elsewhere.
+    answered = comment_responses.select(*RESPONSE_KEY, "fetched_at", F.when(F.col("items").isNotNull(), True).alias("items"))
+    pages = latest_copies(answered).where(F.col("items").isNotNull())
+    return pages.select("run_id", F.col("request_key").alias("video_id")).distinct()
+
+
 def first_comments(threads: DataFrame, n: int | None = None) -> DataFrame:
     """Cut each thread to its first ``n`` texts, order kept; ``None`` keeps all."""
     return threads if n is None else threads.withColumn("comments", F.slice("comments", 1, n))

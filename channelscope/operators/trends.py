@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,3 +96,99 @@ def trending_tags(snapshots: DataFrame, most: int = TRENDING) -> DataFrame:
     risen = shares.withColumn("rise", F.col("share") - earlier_share).join(both, "run").where("rise > 0")
     rank = F.row_number().over(Window.partitionBy("run").orderBy(F.desc("rise"), "tag"))
     return risen.withColumn("rank", rank).where(F.col("rank") <= most).select("captured_at", "rank", "tag", "views_gained", "share", "rise")
+
+
+DAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
+
+def best_upload_hours(clean: DataFrame) -> DataFrame:
+    """How much more than usual each channel's uploads engage viewers, per UTC weekday and hour of publication.
+
+    ``clean`` holds one run's clean rows.  A video's lift is its likes and
+    comments per 1,000 views less the channel's mean.  A channel with few videos
+    in a slot is drawn towards the mean lift of all channels there
+    (``expected_lift``), the more so the less channels differ beyond chance.
+    Always 168 rows per channel.
+    """
+    rows = clean.where("viewCount > 0 and publishedAt is not null").select(
+        "channelTitle",
+        (F.weekday("publishedAt") * 24 + F.hour("publishedAt")).alias("slot"),
+        (F.col("likeRatio") + F.col("commentRatio")).alias("engagement"),
+    )
+    # Means are joined, not taken in a window, so that a large channel stays shared out.
+    means = rows.groupBy(F.col("channelTitle").alias("channel")).agg(F.avg("engagement").alias("usual"))
+    lifts = rows.join(means, rows["channelTitle"].eqNullSafe(means["channel"])).withColumn("lift", F.col("engagement") - F.col("usual"))
+    own = lifts.groupBy("channelTitle", "slot").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("lift").alias("own"), (F.var_pop("lift") * F.count(F.lit(1))).alias("spread")
+    )
+    of_all = own.groupBy("slot").agg((F.sum(F.col("own") * F.col("n")) / F.sum("n")).alias("all"))
+    known = own.join(of_all, "slot")
+    between = F.col("n") * (F.col("own") - F.col("all")) ** 2
+    n, cells, spread, apart = known.agg(F.sum("n"), F.count(F.lit(1)), F.sum("spread"), F.sum(between)).first()
+    within = spread / (n - cells) if n and n > cells else None
+    real = max((apart - cells * within) / n, 0.0) if within is not None else 0.0
+    every = means.select("channel", F.explode(F.sequence(F.lit(0), F.lit(167))).alias("at"))
+    filled = every.join(own, F.col("channel").eqNullSafe(F.col("channelTitle")) & (F.col("at") == F.col("slot")), "left").select(
+        "channel", "at", F.coalesce("n", F.lit(0)).alias("n"), "own"
+    )
+    filled = filled.join(of_all, F.col("at") == F.col("slot"), "left").withColumn("all", F.coalesce("all", F.lit(0.0)))
+    trust = F.col("n") * real / (F.col("n") * real + (within or 0.0)) if real else F.lit(0.0)
+    return filled.select(
+        F.col("channel").alias("channelTitle"),
+        F.get(F.array(*map(F.lit, DAYS)), F.floor(F.col("at") / 24).cast("int")).alias("publishDayName"),
+        (F.col("at") % 24).cast("int").alias("publish_hour"),
+        F.col("n").cast("long").alias("n_videos"),
+        F.when(F.col("n") > 0, F.col("all") + (F.col("own") - F.col("all")) * trust).otherwise(F.col("all")).alias("expected_lift"),
+    )
+
+
+def upload_bursts(clean: DataFrame, gap: str = "2 days", least: int = 3) -> DataFrame:
+    """Groups of at least ``least`` uploads of a channel, each less than ``gap`` after the one before.
+
+    ``clean`` holds one run's clean rows; a video counts once, at its latest
+    publish time and with its greatest view count.  ``share_of_views`` tells
+    which part of the channel's views the burst has.
+    """
+    videos = clean.where("publishedAt is not null").groupBy("channelTitle", "video_id").agg(
+        F.max("publishedAt").alias("publishedAt"), F.coalesce(F.max("viewCount"), F.lit(0)).alias("views")
+    )
+    totals = videos.groupBy(F.col("channelTitle").alias("channel")).agg(F.sum("views").alias("total"))
+    bursts = videos.groupBy("channelTitle", F.session_window("publishedAt", gap)).agg(
+        F.min("publishedAt").alias("first_upload"), F.max("publishedAt").alias("last_upload"),
+        F.count(F.lit(1)).alias("n_videos"), F.sum("views").alias("views"),
+    )
+    return bursts.where(F.col("n_videos") >= least).join(totals, F.col("channelTitle").eqNullSafe(F.col("channel"))).select(
+        "channelTitle", "first_upload", "last_upload", "n_videos", "views",
+        F.when(F.col("total") > 0, F.col("views") / F.col("total")).alias("share_of_views"),
+    )
+
+
+def tag_combinations(clean: DataFrame, least_videos: int = 5, most_tags: int = 3) -> DataFrame:
+    """Sets of two or three tags that stand together on more videos than chance explains.
+
+    ``clean`` holds one run's clean rows; a video has the tags of all its rows.
+    ``lift`` is how many times more often the tags meet than if each were spread
+    over the videos on its own; sets with at least ``least_videos`` videos and a
+    lift above 1 are kept.
+    """
+    videos = (
+        clean.groupBy("video_id")
+        .agg(normal_tags(F.flatten(F.collect_set(tags_text_to_array("tags")))).alias("items"))
+        .where(F.size("items") > 0)
+    )
+    total = videos.count()
+    if not total:
+        return clean.sparkSession.createDataFrame([], "tags array<string>, n_videos long, lift double")
+    # A little below the limit, so that rounding does not raise it.
+    model = FPGrowth(minSupport=(least_videos - 0.5) / total if least_videos <= total else 1.0).fit(videos)
+    sets = model.freqItemsets.where((F.size("items") <= most_tags) & (F.col("freq") >= least_videos))
+    single = sets.where(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("tag"), F.col("freq").alias("alone"))
+    together = sets.where(F.size("items") > 1).select(F.sort_array("items").alias("tags"), "freq")
+    chance = F.sum(F.log(F.col("alone") / total))
+    return (
+        together.select("tags", "freq", F.explode("tags").alias("tag"))
+        .join(single, "tag")
+        .groupBy("tags", F.col("freq").alias("n_videos"))
+        .agg(F.exp(F.log(F.first("freq") / total) - chance).alias("lift"))
+        .where("lift > 1 + 1e-9")
+    )

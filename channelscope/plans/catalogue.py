@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelscope import schemas
+from channelscope.operators import asof as ao
 from channelscope.operators import channels as ch
 from channelscope.operators import cleaning as cl
 from channelscope.operators import content as co
@@ -31,6 +32,7 @@ from channelscope.plans import normalize as nz
 from channelscope.plans import reconcile as rc
 from channelscope.plans.incremental import ChangeLog
 from channelscope.session import checkpoint_root, configure, work_dir
+from channelscope.sources.clustered import file_ranges, write_clustered
 from channelscope.sources.landed import LandedTables
 from channelscope.sources.published import TableStore, write_per_run
 from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
@@ -79,7 +81,7 @@ def comments_extract(spark: SparkSession, root: str) -> DataFrame:
 
 def comments_first_n(spark: SparkSession, root: str) -> DataFrame:
     """Comment threads cut to their first ten texts."""
-    return rs.first_comments(rs.comment_threads(_landed(spark, root).comments), INTERVAL_LIMITS.comments_per_video)
+    return rs.comment_threads(_landed(spark, root).comments, INTERVAL_LIMITS.comments_per_video)
 
 
 def comment_activity(spark: SparkSession, root: str) -> DataFrame:
@@ -347,7 +349,8 @@ def star_rejoin(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_conform(spark: SparkSession, root: str) -> DataFrame:
     """Declared names, positions and types of the six published tables, as built."""
-    rows = st.star_schema_rows(_star(spark, root))
+    # The tables of no rows have the same columns as those of all.
+    rows = st.star_schema_rows(st.star_tables(cl.typed_snapshot(_landed(spark, root).snapshots.limit(0))))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
@@ -488,9 +491,38 @@ def trending_tags(spark: SparkSession, root: str) -> DataFrame:
     return tr.trending_tags(_landed(spark, root).snapshots)
 
 
+def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """What was known of every video at the start of each week of the snapshot history."""
+    snapshots = _landed(spark, root).snapshots
+    return ao.snapshot_as_of(snapshots, ao.week_starts(snapshots))
+
+
+def best_upload_hours(spark: SparkSession, root: str) -> DataFrame:
+    """Expected engagement of each channel's uploads per weekday and hour, in the newest run."""
+    return tr.best_upload_hours(_clean_newest(spark, root))
+
+
+def upload_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of uploads in quick succession, and their share of the channel's views, in the newest run."""
+    return tr.upload_bursts(_typed_newest(spark, root))
+
+
+def tag_combinations(spark: SparkSession, root: str) -> DataFrame:
+    """Tags that stand together more often than by chance in the newest run."""
+    return tr.tag_combinations(_typed_newest(spark, root))
+
+
 # ------------------------------------------------------------- composed jobs
 
 
+def clustered_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Write the snapshot history so that readers skip files by channel and by time; report what each file holds."""
+    out, columns = work_dir(spark, "clustered_snapshots"), ["channelTitle", "captured_at"]
+    write_clustered(_landed(spark, root).snapshots, out, columns)
+    return file_ranges(spark, out, columns)
+
+
+
 def incremental_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Bring the six tables from run to run by their changed rows; report how many changed in each run."""
     log = ChangeLog(spark, work_dir(spark, "incremental"))

@@ -2,12 +2,16 @@
 
 import ast
 import datetime as dt
+import random
 from collections import defaultdict
+from statistics import fmean as mean
 
 import pytest
 
 from channelscope.operators import trends
-from channelscope.operators.cleaning import typed_snapshot
+from channelscope.operators.asof import as_of_join, snapshot_as_of, week_starts
+from channelscope.operators.cleaning import clean_latest_run, typed_snapshot
+from channelscope.sources.clustered import file_ranges, write_clustered
 from channelscope.sources.landed import LandedTables
 from channelscope.streaming.surges import SurgeAlerts
 from channelscope.streaming.milestones import snapshot_stream
@@ -117,3 +121,90 @@ def test_surge_alerts_in_any_order_of_runs(spark, snapshots, captures, tmp_path,
         found = {(r.video_id, r.captured_at): (r.views_per_hour, r.previous_best) for r in alerts.read().collect()}
         assert found == surges({key: entry for key, entry in captures.items() if key[1] in arrived})
     assert found
+
+
+def test_best_upload_hours(spark, snapshots):
+    clean = clean_latest_run(snapshots)
+    rows = [r for r in clean.collect() if (r.viewCount or 0) > 0 and r.publishedAt]
+    channels, cells, slots = defaultdict(list), defaultdict(list), defaultdict(list)
+    for r in rows:
+        channels[r.channelTitle].append(r.likeRatio + r.commentRatio)
+    lifts = []
+    for r in rows:
+        lift = r.likeRatio + r.commentRatio - mean(channels[r.channelTitle])
+        slot = r.publishedAt.astimezone(dt.timezone.utc)
+        slot = slot.strftime("%A"), slot.hour
+        cells[r.channelTitle, *slot].append(lift)
+        slots[slot].append(lift)
+        lifts.append((r.channelTitle, slot, lift))
+    n, c = len(rows), len(cells)
+    s = sum((lift - mean(cells[channel, *slot])) ** 2 for channel, slot, lift in lifts) / (n - c)
+    t = max((sum((mean(cells[channel, *slot]) - mean(slots[slot])) ** 2 for channel, slot, _ in lifts) - c * s) / n, 0)
+    found = trends.best_upload_hours(clean).collect()
+    assert len(found) == 168 * len(channels) and len({r[:3] for r in found}) == len(found)
+    for r in found:
+        own, everyone = cells.get(r[:3], []), slots.get(r[1:3], [0])
+        expected = mean(everyone)
+        if own and t:
+            expected += (mean(own) - expected) * len(own) * t / (len(own) * t + s)
+        assert r.n_videos == len(own) and r.expected_lift == pytest.approx(expected, abs=1e-9)
+    assert trends.best_upload_hours(clean.limit(0)).isEmpty()
+
+
+def test_upload_bursts(spark):
+    day = lambda d: dt.datetime(2024, 1, 1) + dt.timedelta(days=d)
+    rows = [(channel, f"{channel}{d}", day(d), 10) for channel in ("a", None) for d in (0, 1, 2.5, 6, 7, 20)]
+    rows += [rows[0], ("a", "a0", day(0), 30), ("a", "x", None, 5)]
+    found = trends.upload_bursts(spark.createDataFrame(rows, "channelTitle string, video_id string, publishedAt timestamp, viewCount long"))
+    expected = {(None, day(0), day(2.5), 3, 30, 0.5), ("a", day(0), day(2.5), 3, 50, 0.625)}
+    assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_tag_combinations(spark):
+    tags = ["['a', 'b']"] * 3 + ["['A ', 'b', 'c']"] * 3 + ["['c']"] * 3 + ["N/A", "['a', 'c']"]
+    rows = spark.createDataFrame([(str(i), t) for i, t in enumerate(tags)], "video_id string, tags string")
+    found = {tuple(r.tags): (r.n_videos, r.lift) for r in trends.tag_combinations(rows, least_videos=3).collect()}
+    assert found == {("a", "b"): (6, pytest.approx(60 / 42)), ("a", "b", "c"): (3, pytest.approx(300 / 294))}
+    assert trends.tag_combinations(rows.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("bucket", ["3 days", "400 days"])
+def test_as_of_join(spark, bucket):
+    rng = random.Random(4)
+    day = lambda d: None if d is None else dt.datetime(2024, 1, 1) + dt.timedelta(days=d)
+    days = [*range(-20, 40), None]
+    states = [(rng.choice("abcd"), rng.choice(days), rng.randrange(5)) for _ in range(80)] + [(None, 1, 1)]
+    asked = [(rng.choice(["a", "b", "c", "e", None]), rng.choice(days), i) for i in range(150)]
+    found = as_of_join(
+        spark.createDataFrame([(k, day(d), i) for k, d, i in asked], "k string, at timestamp, i int"),
+        spark.createDataFrame([(k, day(d), v) for k, d, v in states], "k string, at timestamp, v int"),
+        "k", "at", "at", bucket,
+    )
+    found = {r.i: r.state and (r.state.at, r.state.v) for r in found.collect()}
+    for k, d, i in asked:
+        known = [(day(e), v) for j, e, v in states if j == k and k and None not in (d, e) and e <= d]
+        assert found[i] == max(known, default=None)
+
+
+def test_snapshot_as_of(snapshots, captures):
+    found = {(r.video_id, r.as_of): r.viewCount for r in snapshot_as_of(snapshots, week_starts(snapshots)).collect()}
+    mondays = {at for _, at in found}
+    assert all(m.weekday() == 0 for m in mondays)
+    expected = {}
+    for monday in mondays:
+        for video in {v for v, _ in captures}:
+            known = [at for v, at in captures if v == video and at <= monday]
+            if known:
+                expected[video, monday] = captures[video, max(known)][0]
+    assert found == expected
+
+
+def test_clustered_files_can_be_skipped_by_either_column(spark, tmp_path):
+    rows = spark.range(4096).selectExpr("concat('c', lpad(id % 64, 2, '0')) as channel", "cast(id div 64 as int) as run", "id")
+    rows = rows.union(spark.sql("select null, 3, 5000L"))
+    write_clustered(rows, str(tmp_path / "files"), ["channel", "run"], rows_per_file=64)
+    assert spark.read.parquet(str(tmp_path / "files")).exceptAll(rows).isEmpty()
+    files = file_ranges(spark, str(tmp_path / "files"), ["channel", "run"]).collect()
+    assert sum(f.n_rows for f in files) == 4097 and len(files) > 40
+    for hit in ([f for f in files if f.min_channel and f.min_channel <= "c17" <= f.max_channel], [f for f in files if f.min_run <= 17 <= f.max_run]):
+        assert len(hit) <= len(files) / 4
