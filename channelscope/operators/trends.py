@@ -192,3 +192,49 @@ def tag_combinations(clean: DataFrame, least_videos: int = 5, most_tags: int = 3
         .agg(F.exp(F.log(F.first("freq") / total) - chance).alias("lift"))
         .where("lift > 1 + 1e-9")
     )
+
+
+def monthly_channel_report(snapshots: DataFrame) -> DataFrame:
+    """Videos published and views gained per channel and calendar month (UTC) of the snapshot history.
+
+    What a video gained between two captures is spread evenly over the time
+    between them; a video published within the history starts from 0 then.  A
+    video belongs to the channel named at its latest capture.  Channels have a
+    row for every month from the first capture to the last.
+    """
+    first, last = snapshots.agg(F.min("captured_at"), F.max("captured_at")).first()
+    published = snapshot_timestamp("publishedAt")
+    videos = snapshots.groupBy("video_id").agg(
+        F.max(published).alias("publishedAt"), F.max(F.struct("captured_at", "channelTitle"))["channelTitle"].alias("channelTitle")
+    )
+    start = F.col("publishedAt").between(F.lit(first), F.lit(last))
+    counts = captured_views(snapshots).unionByName(
+        videos.where(start).select("video_id", F.col("publishedAt").alias("captured_at"), F.lit(None).cast("long").alias("views"))
+    )
+    # A count at the very time of publication stands before the 0.
+    counts = counts.groupBy("video_id", "captured_at").agg(F.coalesce(F.max("views"), F.lit(0)).alias("views"))
+    order = Window.partitionBy("video_id").orderBy("captured_at")
+    gains = counts.select(
+        "video_id",
+        F.lag("captured_at").over(order).alias("since"),
+        F.col("captured_at").alias("until"),
+        (F.col("views") - F.lag("views").over(order)).alias("gain"),
+    ).where("gain <> 0")
+    months = F.sequence(F.date_trunc("month", "since"), F.date_trunc("month", "until"), F.expr("interval 1 month"))
+    spread = gains.join(videos.select("video_id", "channelTitle"), "video_id").select("*", F.explode(months).alias("month"))
+    since, until, month = map(F.unix_micros, ("since", "until", "month"))
+    month_end = F.unix_micros(F.col("month") + F.expr("interval 1 month"))
+    inside = F.least(until, month_end) - F.greatest(since, month)
+    gained = spread.groupBy("channelTitle", "month").agg(F.sum(F.col("gain") * (inside / (until - since))).alias("views_gained"))
+    uploads = videos.where(F.col("publishedAt") <= F.lit(last)).groupBy("channelTitle", F.date_trunc("month", "publishedAt").alias("month")).count()
+    span = F.sequence(F.date_trunc("month", F.lit(first)), F.date_trunc("month", F.lit(last)), F.expr("interval 1 month"))
+    every = videos.select("channelTitle").distinct().select("channelTitle", F.explode(span).alias("month"))
+    # Three small tables with a row per channel and month: one sum brings them together, null channels included.
+    parts = [
+        every.select("channelTitle", "month", F.lit(0).cast("long").alias("uploads"), F.lit(0.0).alias("views_gained"), F.lit(True).alias("listed")),
+        uploads.select("channelTitle", "month", "count", F.lit(0.0), F.lit(False)),
+        gained.select("channelTitle", "month", F.lit(0).cast("long"), "views_gained", F.lit(False)),
+    ]
+    sums = parts[0].union(parts[1]).union(parts[2]).groupBy("channelTitle", F.to_date("month").alias("month"))
+    found = sums.agg(F.sum("uploads").alias("uploads"), F.sum("views_gained").alias("views_gained"), F.max("listed").alias("listed"))
+    return found.where("listed").drop("listed")

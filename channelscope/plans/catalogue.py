@@ -36,6 +36,7 @@ from channelscope.sources.clustered import file_ranges, write_clustered
 from channelscope.sources.landed import LandedTables
 from channelscope.sources.published import TableStore, write_per_run
 from channelscope.sources.snapshot_csv import read_snapshot_csv, write_snapshot_csv
+from channelscope.streaming.history import SnapshotHistory
 from channelscope.streaming.milestones import MilestoneTable, snapshot_stream
 from channelscope.streaming.refresh import ManifestRefresh, manifest_stream
 from channelscope.streaming.surges import SurgeAlerts
@@ -497,6 +498,11 @@ def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     return ao.snapshot_as_of(snapshots, ao.week_starts(snapshots))
 
 
+def monthly_channel_report(spark: SparkSession, root: str) -> DataFrame:
+    """Videos published and views gained per channel and calendar month."""
+    return tr.monthly_channel_report(_landed(spark, root).snapshots)
+
+
 def best_upload_hours(spark: SparkSession, root: str) -> DataFrame:
     """Expected engagement of each channel's uploads per weekday and hour, in the newest run."""
     return tr.best_upload_hours(_clean_newest(spark, root))
@@ -515,6 +521,14 @@ def tag_combinations(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------- composed jobs
 
 
+def snapshot_history_append(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the run manifests, adding every landed run to the snapshot history; return the history."""
+    landed = _landed(spark, root)
+    history = SnapshotHistory(landed, work_dir(spark, "snapshot_history"), landed.snapshots, INTERVAL_LIMITS)
+    history.follow(manifest_stream(spark, landed.stream_path("run_manifests"), fmt=landed.format_of("run_manifests")))
+    return history.read()
+
+
 def clustered_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """Write the snapshot history so that readers skip files by channel and by time; report what each file holds."""
     out, columns = work_dir(spark, "clustered_snapshots"), ["channelTitle", "captured_at"]

@@ -208,3 +208,20 @@ def test_clustered_files_can_be_skipped_by_either_column(spark, tmp_path):
     assert sum(f.n_rows for f in files) == 4097 and len(files) > 40
     for hit in ([f for f in files if f.min_channel and f.min_channel <= "c17" <= f.max_channel], [f for f in files if f.min_run <= 17 <= f.max_run]):
         assert len(hit) <= len(files) / 4
+
+
+def test_monthly_channel_report(spark):
+    at = lambda month, day: dt.datetime(2024, month, day)
+    rows = [
+        ("old", at(1, 11), "100", "c", "2023-12-01 00:00:00+00:00"),
+        ("old", at(2, 10), "400", "c", "2023-12-01 00:00:00+00:00"),  # 21 of 30 days in January
+        ("old", at(2, 10), None, None, None),
+        ("old", at(4, 10), "340", "d", "2023-12-01 00:00:00+00:00"),  # 20, 31 and 9 of 60 days
+        ("new", at(4, 10), "90", None, "2024-03-31 00:00:00+00:00"),  # 1 and 9 of 10 days
+        ("late", at(4, 10), "7", "d", "2024-05-01 00:00:00+00:00"),
+    ]
+    frame = spark.createDataFrame(rows + rows[:2], "video_id string, captured_at timestamp, viewCount string, channelTitle string, publishedAt string")
+    found = {(r.channelTitle, r.month.month): (r.uploads, round(r.views_gained, 6)) for r in trends.monthly_channel_report(frame).collect()}
+    expected = {("d", 1): (0, 210), ("d", 2): (0, 70), ("d", 3): (0, -31), ("d", 4): (0, -9)}
+    assert found == expected | {(None, 1): (0, 0), (None, 2): (0, 0), (None, 3): (1, 9), (None, 4): (0, 81)}
+    assert trends.monthly_channel_report(frame.limit(0)).isEmpty()
