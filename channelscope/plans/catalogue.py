@@ -18,6 +18,7 @@ from channelscope.operators import asof as ao
 from channelscope.operators import channels as ch
 from channelscope.operators import cleaning as cl
 from channelscope.operators import content as co
+from channelscope.operators import forecast as fc
 from channelscope.operators import history as hi
 from channelscope.operators import insights as ins
 from channelscope.operators import responses as rs
@@ -498,6 +499,16 @@ def snapshot_as_of(spark: SparkSession, root: str) -> DataFrame:
     return ao.snapshot_as_of(snapshots, ao.week_starts(snapshots))
 
 
+def view_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each video's views 30 days ahead, and what would have been forecast for the newest run."""
+    return fc.view_forecast(_landed(spark, root).snapshots)
+
+
+def view_forecast_errors(spark: SparkSession, root: str) -> DataFrame:
+    """How far that forecast was from the newest run, beside keeping the last count."""
+    return fc.forecast_errors(view_forecast(spark, root))
+
+
 def monthly_channel_report(spark: SparkSession, root: str) -> DataFrame:
     """Videos published and views gained per channel and calendar month."""
     return tr.monthly_channel_report(_landed(spark, root).snapshots)
