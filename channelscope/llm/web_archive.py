@@ -34,6 +34,8 @@ from pyspark.sql import functions as F
 from channelscope.llm.common import stored
 
 BLOCK_CAPTURES = 1000
+#: URLs whose records one task reads, about.
+URLS_PER_TASK = 10_000
 RECORD_DATE = "2024-01-01T00:00:00Z"
 _HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 _CAPTURE = "url_key string, page_id long, archive string, offset long, length long"
@@ -269,6 +271,7 @@ def look_up(urls: DataFrame, index: DataFrame, folder: str) -> DataFrame:
         [("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
     )
     wanted = urls.mapInArrow(routed, "file string, key string").distinct()
-    return wanted.repartitionByRange("file", "key").sortWithinPartitions("file", "key").mapInArrow(
+    # Keys are short but their records are not, so tasks are dealt by number, not by the size of the keys.
+    return wanted.repartitionByRange(1 + urls.count() // URLS_PER_TASK, "file", "key").sortWithinPartitions("file", "key").mapInArrow(
         fetched, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
     )
