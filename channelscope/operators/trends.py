@@ -1,4 +1,4 @@
-"""Analyses of growth over the snapshot history: milestones, rising tags, upload hours, related channels."""
+"""Analyses of growth and success over the snapshot history: milestones, rising tags, upload hours and bursts, months."""
 
 from __future__ import annotations
 

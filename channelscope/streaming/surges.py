@@ -49,7 +49,8 @@ def alert_changes(snapshots: DataFrame, parts: int = PARTS) -> DataFrame:
         after = alerts(counts)
         rows = [(*key, at, *after[at], True) for at in after if after[at] != before.get(at)]
         rows += [(*key, at, *before[at], False) for at in before if at not in after]
-        yield pd.DataFrame(rows, columns=["video_id", "captured", "views_per_hour", "previous_best", "holds"])
+        if rows:
+            yield pd.DataFrame(rows, columns=["video_id", "captured", "views_per_hour", "previous_best", "holds"])
 
     counted = snapshots.select("video_id", F.unix_micros("captured_at").alias("captured"), whole_number_cell("viewCount").alias("views"))
     return counted.where("views is not null").groupBy("video_id").applyInPandasWithState(
