@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,15 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from channelscope.llm.common import stored, text_key
+from channelscope.llm.common import stored, stored_meanwhile, text_key
 
 WINDOW_WORDS = 35
 ROUNDS = 3
 #: Words lost at either end of equal windows, and the longest symbol, after all rounds.
 _MARGIN = (1 << ROUNDS) - 1
 _LONGEST = 1 << ROUNDS
+#: Windows are compared in so many steps, by their hash, and only one step's share is on the move at a time.
+STEPS = 4
 #: Anchor of windows that touch a run.
 IN_RUN = 0
 _NONE = np.uint64(2**64 - 1)
@@ -117,6 +120,24 @@ def _of_rows(batch: pa.RecordBatch, found: list[tuple[np.ndarray, ...]], names:
     return pa.RecordBatch.from_arrays(columns, names=["doc_id", "key", *names])
 
 
+def _single_windows(windows: DataFrame) -> DataFrame:
+    """``at_row`` and ``single``: where the windows start that no other window equals."""
+    hashes = windows.select("row", F.explode(F.arrays_zip("starts", "h1", "h2")).alias("w")).select("row", "w.*")
+    # Copies meet within each task first.  What is left alone says where it stands; few windows are.
+    alone = [
+        stored(
+            hashes.filter(F.pmod("h1", F.lit(STEPS)) == step)
+            .groupBy("h1", "h2")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("at_row"), F.min("starts").alias("start"))
+            .filter("n = 1")
+            .select("at_row", "start"),
+            "single-windows",
+        )
+        for step in range(STEPS)
+    ]
+    return reduce(DataFrame.union, alone).groupBy("at_row").agg(F.collect_list("start").alias("single"))
+
+
 def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``doc_id``, ``key``, ``starts`` and ``single``: windows with a shared anchor, and those that are unique after all.
 
@@ -134,16 +155,17 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                 found.append(np.unique(places, return_counts=True))
             yield _of_rows(batch, found, ["anchor", "uses"])
 
-    anchors = stored(texts.mapInArrow(anchored, f"doc_id {id_type}, key long, anchor long, uses long"), "anchors")
-    shared = stored(
-        anchors.groupBy("anchor").agg(F.sum("uses").alias("uses")).filter((F.col("uses") > 1) | (F.col("anchor") == IN_RUN)).select("anchor"),
-        "shared-anchors",
-    )
-    wanted = (
-        anchors.join(shared, "anchor")
-        .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_other"))
-        .agg(F.collect_set("anchor").alias("anchors"))
-    )
+    with stored_meanwhile(texts.mapInArrow(anchored, f"doc_id {id_type}, key long, anchor long, uses long"), "anchors") as anchors:
+        shared = stored(
+            anchors.groupBy("anchor").agg(F.sum("uses").alias("uses")).filter((F.col("uses") > 1) | (F.col("anchor") == IN_RUN)).select("anchor"),
+            "shared-anchors",
+        )
+        wanted = stored(
+            anchors.join(shared, "anchor")
+            .groupBy(F.col("doc_id").alias("_id"), F.col("key").alias("_other"))
+            .agg(F.collect_set("anchor").alias("anchors")),
+            "wanted-anchors",
+        )
     candidates = texts.join(wanted, texts["doc_id"].eqNullSafe(F.col("_id")) & (texts["key"] == F.col("_other"))).select(
         "doc_id", "key", "text", "anchors"
     )
@@ -160,28 +182,19 @@ def repeated_windows(texts: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             lists += [pa.array([f[k].view(np.int64) for f in found], pa.list_(pa.int64())) for k in (1, 2)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], *lists], names=["doc_id", "key", "starts", "h1", "h2"])
 
-    windows = stored(
-        candidates.mapInArrow(
-            hashed, f"doc_id {id_type}, key long, starts array<int>, h1 array<long>, h2 array<long>"
-        ).withColumn("row", F.monotonically_increasing_id()),
-        "windows",
-    )
-    # Copies meet within each task first.  What is left alone says where it stands; few windows are.
-    single = (
-        windows.select("row", F.explode(F.arrays_zip("starts", "h1", "h2")).alias("w"))
-        .groupBy("w.h1", "w.h2")
-        .agg(F.count(F.lit(1)).alias("n"), F.min("row").alias("at_row"), F.min("w.starts").alias("start"))
-        .filter("n = 1")
-        .groupBy("at_row")
-        .agg(F.collect_list("start").alias("single"))
-    )
-    # Rows that share id and text have the same windows, none of them single.
-    return (
-        windows.select("doc_id", "key", "starts", "row")
-        .join(single, F.col("row") == F.col("at_row"), "left")
-        .groupBy("doc_id", "key")
-        .agg(F.first("starts").alias("starts"), F.first("single").alias("single"))
-    )
+    numbered = candidates.mapInArrow(
+        hashed, f"doc_id {id_type}, key long, starts array<int>, h1 array<long>, h2 array<long>"
+    ).withColumn("row", F.monotonically_increasing_id())
+    with stored_meanwhile(numbered, "windows") as windows:
+        single = _single_windows(windows)
+        # Rows that share id and text have the same windows, none of them single.
+        return stored(
+            windows.select("doc_id", "key", "starts", "row")
+            .join(single, F.col("row") == F.col("at_row"), "left")
+            .groupBy("doc_id", "key")
+            .agg(F.first("starts").alias("starts"), F.first("single").alias("single")),
+            "repeated-starts",
+        )
 
 
 def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text", window: int = WINDOW_WORDS) -> DataFrame:
@@ -195,7 +208,7 @@ def remove_repeated_passages(documents: DataFrame, id_column: str = "doc_id", te
     texts = documents.select(
         F.col(id_column).alias("doc_id"), text_key(F.col(text_column)).alias("key"), F.col(text_column).alias("text")
     )
-    found = stored(repeated_windows(texts, window), "repeated-starts").withColumnsRenamed({"doc_id": "_id", "key": "_other"})
+    found = repeated_windows(texts, window).withColumnsRenamed({"doc_id": "_id", "key": "_other"})
     joined = texts.join(found, texts["doc_id"].eqNullSafe(found["_id"]) & (texts["key"] == found["_other"]), "left")
     id_type = texts.schema["doc_id"].dataType.simpleString()
 

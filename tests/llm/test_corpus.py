@@ -1,6 +1,7 @@
 """Corpus operators against brute force on small made-up rows, odd ones included."""
 
 import hashlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -20,6 +21,7 @@ from channelscope.llm import (
     web_archive,
 )
 from channelscope.llm.components import connected_components
+from channelscope.session import checkpoint_root
 
 WORDS = np.random.default_rng(1).choice(list("abcdefghijklmnopqrstuvwxyz"), (400, 4))
 LONG = " ".join("".join(w) for w in WORDS)
@@ -246,3 +248,13 @@ def test_stages_keep_columns_of_any_name(spark):
         assert frame.columns == docs.columns
         assert sorted(tuple(r) for r in frame.collect()) == [rows[i] for i in ids]
     assert set(mixing.mix(docs).columns) == set(docs.columns)
+
+
+def test_finished_steps_leave_the_disks(spark):
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    texts = spark.createDataFrame([(i, LONG) for i in range(3)], "doc_id long, text string")
+    before = set(root.glob("channelscope/*/*"))
+    left = substring_dedup.remove_repeated_passages(texts)
+    made = {p.parent.name for p in set(root.glob("channelscope/*/*")) - before}
+    assert "repeated-starts" in made and not made & {"anchors", "windows"}
+    assert [r.n_removed for r in left.collect()] == [400] * 3
