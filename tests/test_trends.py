@@ -210,6 +210,14 @@ def test_clustered_files_can_be_skipped_by_either_column(spark, tmp_path):
         assert len(hit) <= len(files) / 4
 
 
+def test_clustered_files_stay_small_when_rows_are_wide_or_alike(spark, tmp_path):
+    rows = spark.range(3000).selectExpr("if(id % 10 = 0, null, 'c') as channel", "1 as run", "repeat(cast(id % 10 as string), 1000) as text")
+    write_clustered(rows, str(tmp_path / "files"), ["channel", "run"], bytes_per_file=200_000)
+    assert spark.read.parquet(str(tmp_path / "files")).exceptAll(rows).isEmpty()
+    files = file_ranges(spark, str(tmp_path / "files"), ["channel", "run"]).collect()
+    assert sum(f.n_rows for f in files) == 3000 and max(f.n_rows for f in files) < 600
+
+
 def test_monthly_channel_report(spark):
     at = lambda month, day: dt.datetime(2024, month, day)
     rows = [
